@@ -108,7 +108,7 @@ def web_origin(value: Column | str) -> Column:
     default_port = F.when(scheme == "http", "80").when(scheme == "https", "443")
     host_ok = (host != "") & host.rlike(r"^(\[[0-9a-f:.]+\]|[^\s<>^|%\[\]:]+)\z")
     port_ok = ~special_auth.rlike(r":[^:\]]*\z") | special_auth.rlike(r":[0-9]*\z")
-    port_ok = port_ok & ((port == "") | (F.length(port) <= 5) & (F.try_cast(port, "int") <= 65535))
+    port_ok = port_ok & ((port == "") | (F.length(port) <= 5) & (port.try_cast("int") <= 65535))
     special = F.when(
         host_ok & port_ok,
         F.concat(
