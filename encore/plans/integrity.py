@@ -154,8 +154,8 @@ def ingest_catalog_tables(spark: SparkSession, tables_dir: str, out_root: str |
 
 # Declared defaults of set rows: columns omitted from an insert take these.
 SCHEDULE_DEFAULTS = {
-    "is_published": F.lit(True),
-    "schedule_type": F.lit("normal"),
+    "is_published": True,
+    "schedule_type": "normal",
 }
 
 
@@ -177,7 +177,7 @@ def apply_defaults(staging: DataFrame, now: dt.datetime) -> DataFrame:
         elif name in ("created_at", "updated_at"):
             columns.append(F.lit(now).cast(field.dataType).alias(name))
         elif name in SCHEDULE_DEFAULTS:
-            columns.append(SCHEDULE_DEFAULTS[name].cast(field.dataType).alias(name))
+            columns.append(F.lit(SCHEDULE_DEFAULTS[name]).cast(field.dataType).alias(name))
         else:
             columns.append(F.lit(None).cast(field.dataType).alias(name))
     return staging.select(*columns)
@@ -185,8 +185,8 @@ def apply_defaults(staging: DataFrame, now: dt.datetime) -> DataFrame:
 
 # Columns the user table gained after its first version, with the value old rows get.
 USER_ADDED_COLUMNS = {
-    "phone_number": F.lit(None).cast("string"),
-    "phone_number_verified": F.lit(False),
+    "phone_number": None,
+    "phone_number_verified": False,
 }
 
 
@@ -204,7 +204,7 @@ def backfill_users(frames: list[DataFrame]) -> DataFrame:
             if field.name in df.columns:
                 cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
             elif field.name in USER_ADDED_COLUMNS:
-                cols.append(USER_ADDED_COLUMNS[field.name].cast(field.dataType).alias(field.name))
+                cols.append(F.lit(USER_ADDED_COLUMNS[field.name]).cast(field.dataType).alias(field.name))
             else:
                 raise ValueError(f"user rows lack {field.name}, which has no default")
         aligned.append(df.select(*cols))
