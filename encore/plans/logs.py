@@ -86,12 +86,23 @@ def client_ip_allowlist(spark: SparkSession, tables_dir: str, allow: str | None
 
 
 def trusted_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct origins of Origin headers with first-seen time and request count."""
-    log = read_table(spark, tables_dir, "request_log")
-    origins = log.select(web_origin("origin").alias("origin"), "ts", "request_id").where(F.col("origin").isNotNull())
-    return origins.groupBy("origin").agg(
+    """Distinct origins of Origin headers with first-seen time and request count.
+
+    Raw header values are few compared with requests, so the log is first
+    aggregated per raw value (a request's copies are identical, so its id
+    falls under one value) and only the distinct values are parsed; summing
+    per origin then counts each request once.
+    """
+    log = read_table(spark, tables_dir, "request_log").where(F.col("origin").isNotNull())
+    per_value = log.groupBy("origin").agg(
         F.min("ts").alias("first_seen"), F.count_distinct("request_id").alias("requests")
     )
+    parsed = per_value.select(web_origin("origin").alias("origin"), "first_seen", "requests").where(
+        F.col("origin").isNotNull()
+    )
+    return parsed.groupBy("origin").agg(
+        F.min("first_seen").alias("first_seen"), F.sum("requests").cast("bigint").alias("requests")
+    )
 
 
 def request_session_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
