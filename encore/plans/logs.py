@@ -60,9 +60,10 @@ def ingest_request_log(spark: SparkSession, tables_dir: str, out_root: str | Non
     log.withColumn("reason", url_problem("url")).where(F.col("reason").isNotNull()).write.mode(
         "errorifexists"
     ).parquet(f"{root}/quarantine")
-    enrich_requests(log, sessions).withColumn("day", F.to_date("ts")).write.mode("errorifexists").partitionBy(
-        "day"
-    ).parquet(f"{root}/requests")
+    # Group rows by day before the partitioned write (adaptive execution splits
+    # busy days and merges quiet ones), so files do not multiply as tasks x days.
+    enriched = enrich_requests(log, sessions).withColumn("day", F.to_date("ts")).hint("rebalance", "day")
+    enriched.write.mode("errorifexists").partitionBy("day").parquet(f"{root}/requests")
     return spark.read.parquet(f"{root}/requests").drop("day")
 
 
