@@ -42,21 +42,19 @@ def translation_coverage(
         ).select(grid["id"], grid["locale"], best["t"], best[spec.parent_key].isNotNull().alias("has_row"))
         for field in spec.text_fields:
             value = F.col(f"t.{field}")
-            frames.append(
-                joined.groupBy("locale").agg(
-                    F.lit(dataset).alias("entity"),
-                    F.lit(field).alias("field"),
-                    F.count(F.lit(1)).alias("parents"),
-                    F.count_if(F.col("has_row") & (trim_ws(value) != "")).alias("translated"),
-                    F.count_if(F.col("has_row") & value.isNotNull() & (trim_ws(value) == "")).alias("blank"),
-                    F.count_if(F.col("has_row") & value.isNull()).alias("null_field"),
-                    F.count_if(~F.col("has_row")).alias("missing"),
-                )
+            counted = joined.groupBy("locale").agg(
+                F.count(F.lit(1)).alias("parents"),
+                F.count_if(F.col("has_row") & (trim_ws(value) != "")).alias("translated"),
+                F.count_if(F.col("has_row") & value.isNotNull() & (trim_ws(value) == "")).alias("blank"),
+                F.count_if(F.col("has_row") & value.isNull()).alias("null_field"),
+                F.count_if(~F.col("has_row")).alias("missing"),
             )
+            # Every (entity, locale, field) appears, with zeros when nothing is published.
+            wanted = spark.createDataFrame([(dataset, x, field) for x in locales], "entity string, locale string, field string")
+            frames.append(wanted.join(counted, "locale", "left").fillna(0))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    # Every (entity, locale, field) appears, even with no published parents.
     return out.select("entity", "locale", "field", "parents", "translated", "blank", "null_field", "missing")
 
 
