@@ -149,10 +149,14 @@ def fit(sample: list[tuple[str, int]]) -> CompressionClassifier:
     return model
 
 
-def score_texts(docs: DataFrame, model, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with ``score_col`` in place of ``text_col``; a null text counts as empty."""
-    fields = [f for f in docs.schema.fields if f.name not in (text_col, score_col)]
-    names = [f.name for f in fields]
+def score_texts(
+    docs: DataFrame, model, text_col: str = "text", score_col: str = "score", keep_text: bool = False
+) -> DataFrame:
+    """``docs`` with ``score_col``, in place of ``text_col`` unless ``keep_text``.
+
+    A null text counts as empty. A column named ``score_col`` is replaced.
+    """
+    names = [n for n in docs.columns if n != score_col and (keep_text or n != text_col)]
 
     def scored(batches):
         for batch in batches:
@@ -162,7 +166,8 @@ def score_texts(docs: DataFrame, model, text_col: str = "text", score_col: str =
             yield from out.combine_chunks().to_batches()
 
     schema = docs.select(*names).withColumn(score_col, F.lit(0.0)).schema
-    return docs.select(*names, text_col).mapInArrow(scored, schema)
+    read = names if keep_text else [*names, text_col]
+    return docs.select(*read).mapInArrow(scored, schema)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ last round are a repeated interval.
 
 Symbols are blocks of ``STEP`` bytes rather than single bytes: the successor of
 the block at byte x is the block at x + STEP. Every byte still starts a suffix,
-and a string of 400 bytes takes 8 rounds in place of 400.
+and a string of 400 bytes takes 4 rounds in place of 400. Text in which some block
+stands only once can't repeat and is left out before.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from encore.llm.storage import documents
 
 STRING_BYTES = 400
 GRAM_BYTES = 32
-STEP = 50
+STEP = 100
 SHARD_BYTES = 500_000
 
 
@@ -59,9 +60,9 @@ def merge_transforms(transforms: list[np.ndarray], rounds: int) -> tuple[np.ndar
     interleave = np.repeat(np.arange(len(transforms)), [len(t) for t in transforms])
     interval = np.zeros(len(interleave), np.int64)
     read = np.empty(len(interleave), np.int64)
+    symbols = np.concatenate(transforms)
     for _ in range(rounds):
-        for shard, transform in enumerate(transforms):
-            read[interleave == shard] = transform
+        read[stable_order(interleave)] = symbols
         order = stable_order(read)
         interleave, symbol, old = interleave[order], read[order], interval[order]
         parts = np.append(False, (symbol[1:] != symbol[:-1]) | (old[1:] != old[:-1]))
@@ -78,53 +79,64 @@ class StringLocator:
         self.size, self.step = size, step
 
     def __call__(self, block: dict[str, list]) -> Iterator[tuple[int, int, int]]:
-        size, step, pieces = self.size, self.step, block["piece"]
-        # One place more than bytes in each piece: the end has a suffix, too.
-        lengths = np.array([len(p) + 1 for p in pieces])
+        size, rounds = self.size, self.size // self.step
+        data = np.frombuffer(b"".join(block["piece"]), np.uint8)
+        lengths = np.array([len(p) for p in block["piece"]])
         base = np.cumsum(lengths) - lengths
-        piece_of = np.repeat(np.arange(len(pieces)), lengths)
-        offset = np.arange(lengths.sum()) - base[piece_of]
-        codes = np.zeros(len(offset), np.uint64)
-        for at, piece in zip(base.tolist(), pieces, strict=True):
-            own = window_codes(BYTE_CODES[np.frombuffer(piece, np.uint8)], step)
-            codes[at : at + len(own)] = own
-        # Rank 0 marks the end of a piece: places with less than a block left.
-        ends = offset + step >= lengths[piece_of]
-        ranks = np.unique(codes, return_inverse=True)[1].astype(np.int64) + 1
-        ranks[ends] = 0
-        # The chain of blocks at x, x + step, ... is closed into a ring at its end,
-        # so that each place has one successor and one predecessor.
-        follows = np.where(ends, base[piece_of] + offset % step, np.arange(len(offset)) + step)
+        piece_of = np.repeat(np.arange(len(lengths)), lengths)
+        codes = np.zeros(len(data), np.uint64)
+        own = window_codes(BYTE_CODES[data], self.step)
+        codes[: len(own)] = own
+        _, symbols, counts = np.unique(codes, return_inverse=True, return_counts=True)
+
+        whole = np.arange(len(data)) + size <= (base + lengths)[piece_of]
+        hits = whole & (np.array(block["n"])[piece_of] > 1)
+        shared, alive = counts[symbols] > 1, whole.copy()
+        for i in range(rounds):
+            alive[: len(data) - i * self.step] &= shared[i * self.step :]
+        if (alive & ~hits).any():
+            hits[self._repeated(symbols, alive, piece_of)] = True
+        hits = np.flatnonzero(hits)
+        if len(hits):
+            first = np.append(True, (np.diff(hits) > 1) | (np.diff(piece_of[hits]) > 0))
+            last = np.append(first[1:], True)
+            for a, b in zip(hits[first].tolist(), hits[last].tolist(), strict=True):
+                piece = int(piece_of[a])
+                yield piece, a - int(base[piece]), b - int(base[piece]) + size
+
+    def _repeated(self, symbols: np.ndarray, alive: np.ndarray, piece_of: np.ndarray) -> np.ndarray:
+        """Of the places where a string may repeat, those where it does."""
+        size, step, rounds = self.size, self.step, self.size // self.step
+        # Stretches of text around these places, each with one place more for its end.
+        at = np.flatnonzero(alive)
+        new = np.append(True, (np.diff(at) > 1) | (np.diff(piece_of[at]) > 0))
+        start, stop = at[new], at[np.append(new[1:], True)] + size
+        lengths = stop - start + 1
+        base = np.cumsum(lengths) - lengths
+        stretch = np.repeat(np.arange(len(start)), lengths)
+        offset = np.arange(lengths.sum()) - base[stretch]
+        # Rank 0 marks places with less than a block left. They close the chain of
+        # blocks at x, x + step, ... into a ring: one successor, one predecessor each.
+        ends = offset + step >= lengths[stretch]
+        ranks = np.where(ends, 0, symbols[np.minimum(start[stretch] + offset, len(symbols) - 1)] + 1)
+        follows = np.where(ends, base[stretch] + offset % step, np.arange(len(offset)) + step)
         before = np.empty_like(follows)
         before[follows] = np.arange(len(follows))
 
-        rounds = size // step
-        cuts = [0]
-        for at, length in zip(base.tolist(), lengths.tolist(), strict=True):
-            if at + length - cuts[-1] >= SHARD_BYTES:
-                cuts.append(at + length)
-        if cuts[-1] != len(offset):
-            cuts.append(len(offset))
+        marks = np.append(base, len(offset))
+        cuts = np.unique(np.append(marks[np.searchsorted(marks, np.arange(0, len(offset), SHARD_BYTES))], len(offset)))
         places, transforms = [], []
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            order = sorted_suffixes(ranks[a:b], follows[a:b] - a, rounds)
-            places.append(order + a)
-            transforms.append(ranks[before[order + a]])
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            places.append(sorted_suffixes(ranks[a:b], follows[a:b] - a, rounds) + a)
+            transforms.append(ranks[before[places[-1]]])
         interleave, interval = merge_transforms(transforms, rounds)
         merged = np.empty(len(offset), np.int64)
-        for shard, own in enumerate(places):
-            merged[interleave == shard] = own
-
-        whole = offset[merged] + size < lengths[piece_of[merged]]
-        merged, interval = merged[whole], interval[whole]
-        count = np.bincount(interval)[interval] if len(interval) else interval
-        several = np.array(block["n"])[piece_of[merged]] > 1
-        hits = np.sort(merged[(count > 1) | several])
-        if len(hits):
-            first = np.append(True, (np.diff(hits) > 1) | (np.diff(piece_of[hits]) > 0))
-            last = np.append(first[1:], True)
-            for a, b in zip(hits[first].tolist(), hits[last].tolist(), strict=True):
-                yield int(piece_of[a]), int(offset[a]), int(offset[b]) + size
+        merged[stable_order(interleave)] = np.concatenate(places)
+
+        inside = offset[merged] + size < lengths[stretch[merged]]
+        merged, interval = merged[inside], interval[inside]
+        merged = merged[np.bincount(interval)[interval] > 1]
+        return start[stretch[merged]] + offset[merged]
 
 
 def drop_repeated_strings(
