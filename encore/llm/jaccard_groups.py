@@ -11,7 +11,11 @@ first, two sets above the threshold share one of their first few.
   it, with bounds on its members' sizes.
 * A document is a query against every other group in the rows of its shingles.
   The bounds limit its overlap with any member; only groups that can reach the
-  threshold are opened, and their members compared exactly.
+  threshold are opened, and their members compared.
+
+Comparing starts with a parity sketch: bit i tells whether an odd number of a
+set's shingles falls on i. Sketches never differ in more bits than the sets do in
+shingles, so most pairs are refused without their texts; the rest is compared exactly.
 
 No link between different groups is lost, and links inside a group are not
 spelled out, so thousands of near copies cost as many comparisons, not their square.
@@ -33,6 +37,7 @@ PERCENT = 85
 SAMPLE_TEXTS = 4_000
 SAMPLE_CHARS = 20_000
 FREQUENT = 3
+SKETCH_BITS = 2_048
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -41,6 +46,12 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     return np.unique(window_codes(words, min(size, len(words)))) if len(words) else words
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` places, packed into longs, the parity of the shingles on it."""
+    places = (shingles % np.uint64(SKETCH_BITS)).astype(np.intp)
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+
+
 def shingle_ranks(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of the shingles that stand in several texts of a bounded sample.
 
@@ -57,13 +68,13 @@ def shingle_ranks(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: doc_id, text_code, the set's code and size, and its rarest shingles."""
+    """Per row: doc_id, text_code, the set's code, size, sketch and rarest shingles."""
     codes, counts = shingle_ranks(docs, size)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def prefixed(batches):
         for batch in batches:
-            set_codes, sizes, prefixes = [], [], []
+            set_codes, sizes, prefixes, sketches = [], [], [], []
             for text in texts(batch["text"]):
                 own = shingle_set(text, size)
                 n = len(own)
@@ -79,6 +90,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     set_codes.append(None)
                     prefixes.append(np.zeros(0, np.int64))
                 sizes.append(n)
+                sketches.append(parity_sketch(own))
             if sizes:
                 ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -88,13 +100,14 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         pa.array(set_codes, pa.int64()),
                         pa.array(sizes, pa.int64()),
                         pa.ListArray.from_arrays(ends, np.concatenate(prefixes)),
+                        pa.array(sketches, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "text_code", "set_code", "n_shingles", "prefix"],
+                    ["doc_id", "text_code", "set_code", "n_shingles", "prefix", "sketch"],
                 )
 
     return docs.mapInArrow(
         prefixed,
-        f"doc_id {kind}, text_code long, set_code long, n_shingles long, prefix array<long>",
+        f"doc_id {kind}, text_code long, set_code long, n_shingles long, prefix array<long>, sketch array<long>",
     )
 
 
@@ -104,24 +117,44 @@ def _can_link(left_rest: Column, left_size: Column, right_rest: Column, right_si
     return F.least(left_rest, right_rest) * (100 + percent) >= needed
 
 
-def _linked(pairs: DataFrame, bodies: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set codes whose texts link, compared shingle by shingle."""
-    left = bodies.select(F.col("set_code").alias("a"), F.col("text").alias("text_a"))
-    right = bodies.select(F.col("set_code").alias("b"), F.col("text").alias("text_b"))
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set codes whose texts link.
+
+    ``sets`` has one row per set code with its sketch, size and the place of one
+    of its texts in ``docs``.
+    """
+    one, other = (
+        sets.select(F.col("set_code").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "sketch", "place")))
+        for x in ("a", "b")
+    )
+    bits = F.aggregate(
+        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+    )
+    close = stored(
+        pairs.join(one, "a")
+        .join(other, "b")
+        .where(bits * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+        .select("a", "b", "place_a", "place_b"),
+        "close-pairs",
+    )
+    wanted = close.select("a", "place_a").union(close.select("b", "place_b")).distinct().select("a", "place_a.*")
+    bodies = stored(docs.join(wanted, ["text_code", "id_code"]).dropDuplicates(["a"]).select("a", "text"), "close-texts")
 
     def compared(batches):
         last_text, last_set = None, None
         for batch in batches:
             keep = []
-            for one, other in zip(texts(batch["text_a"]), texts(batch["text_b"]), strict=True):
-                if other != last_text:
-                    last_text, last_set = other, shingle_set(other, size)
-                own = shingle_set(one, size)
+            for text, partner in zip(texts(batch["text_a"]), texts(batch["text_b"]), strict=True):
+                if partner != last_text:
+                    last_text, last_set = partner, shingle_set(partner, size)
+                own = shingle_set(text, size)
                 both = len(np.intersect1d(own, last_set, assume_unique=True))
                 keep.append(100 * both >= percent * (len(own) + len(last_set) - both))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").mapInArrow(compared, "a long, b long")
+    left = bodies.withColumnRenamed("text", "text_a")
+    right = bodies.withColumnsRenamed({"a": "b", "text": "text_b"})
+    return close.select("a", "b").join(left, "a").join(right, "b").mapInArrow(compared, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -134,29 +167,28 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     is its own component; a null doc_id is smallest only among null ones. Rows
     that repeat are copies of one another and share their component.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
-    sets = stored(_prefixes(docs.where("text is not null"), size, percent), "shingle-prefixes")
-
-    shingles = sets.select("set_code", "text_code", "n_shingles", F.posexplode("prefix").alias("at", "shingle"))
-    shared = (
-        shingles.groupBy("shingle")
-        .agg(F.min("set_code").alias("a"), F.max("set_code").alias("b"))
-        .where("a < b")
-        .select("shingle")
+    docs = docs.select(
+        "doc_id", "text", F.xxhash64("text").alias("text_code"), F.xxhash64("doc_id").alias("id_code")
     )
+    rows = stored(_prefixes(docs.where("text is not null"), size, percent), "shingle-prefixes")
+
+    place = F.struct("text_code", F.xxhash64("doc_id").alias("id_code"))
+    sets = stored(
+        rows.where("set_code is not null")
+        .select("set_code", F.col("n_shingles").alias("n"), place.alias("place"), "prefix", "sketch")
+        .dropDuplicates(["set_code"]),
+        "shingle-sets",
+    )
+
+    shingles = sets.select("set_code", "n", F.posexplode("prefix").alias("at", "shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("shingle")
     # rest: how many shingles are left from this one on; none before it is shared.
     entries = stored(
-        shingles.join(shared, "shingle")
-        .groupBy("shingle", "set_code")
-        .agg(F.first("n_shingles").alias("n"), F.min("at").alias("at"), F.min("text_code").alias("text_code"))
-        .select("shingle", "set_code", "n", (F.col("n") - F.col("at")).alias("rest"), "text_code"),
+        shingles.join(shared, "shingle").select(
+            "shingle", "set_code", "n", (F.col("n") - F.col("at")).alias("rest")
+        ),
         "shingle-entries",
     )
-    chosen = entries.groupBy("text_code").agg(F.min("set_code").alias("set_code"))
-    chosen = chosen.groupBy("set_code").agg(F.min("text_code").alias("text_code"))
-    bodies = stored(
-        docs.join(chosen, "text_code").dropDuplicates(["text_code"]).select("set_code", "text"), "shingle-texts"
-    )
 
     hubs = entries.groupBy("shingle").agg(
         F.min(F.struct((F.col("n") - F.col("rest")).alias("at"), "set_code", "n", "rest")).alias("hub")
@@ -168,7 +200,7 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         .select(F.col("set_code").alias("a"), F.col("hub.set_code").alias("b"))
         .distinct()
     )
-    near = stored(_linked(spokes, bodies, size, percent), "hub-links")
+    near = stored(_linked(spokes, sets, docs, size, percent), "hub-links")
     groups = components(near).withColumnsRenamed({"node": "set_code", "root": "group"})
 
     grouped = (
@@ -195,14 +227,14 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
         .select("a", "b")
         .distinct()
     )
-    links = near.union(_linked(pairs, bodies, size, percent))
+    links = near.union(_linked(pairs, sets, docs, size, percent))
     roots = components(links).withColumnRenamed("node", "set_code")
 
-    classes = sets.where("set_code is not null").groupBy("set_code").agg(F.min("doc_id").alias("least"))
+    classes = rows.where("set_code is not null").groupBy("set_code").agg(F.min("doc_id").alias("least"))
     rooted = classes.join(roots, "set_code", "left").withColumn("root", F.coalesce("root", "set_code"))
     smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = rooted.join(smallest, "root").select("set_code", "component_id")
-    found = sets.join(named, "set_code", "left").select(
+    found = rows.join(named, "set_code", "left").select(
         "doc_id", "text_code", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
     without = docs.where("text is null").select(
