@@ -13,8 +13,8 @@ first, two sets above the threshold share one of their first few.
   The bounds limit its overlap with any member; only groups that can reach the
   threshold are opened, and their members compared.
 
-Comparing starts with a parity sketch: bit i tells whether an odd number of a
-set's shingles falls on i. Sketches never differ in more bits than the sets do in
+Comparing starts with a parity sketch: each bit tells whether an odd number of
+a set's shingles falls on it. Sketches never differ in more bits than the sets do in
 shingles, so most pairs are refused without their texts; the rest is compared exactly.
 
 No link between different groups is lost, and links inside a group are not
@@ -34,10 +34,11 @@ from encore.llm.storage import documents, stored
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 16_000
 SAMPLE_CHARS = 20_000
-FREQUENT = 3
-SKETCH_BITS = 2_048
+FREQUENT = 2
+LEAST_BITS = 512
+BROADCAST_ROWS = 2_000_000
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -47,9 +48,28 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of ``SKETCH_BITS`` places, packed into longs, the parity of the shingles on it."""
-    places = (shingles % np.uint64(SKETCH_BITS)).astype(np.intp)
-    return np.packbits(np.bincount(places, minlength=SKETCH_BITS).astype(np.uint8) & 1).view(np.int64)
+    """The parity of the number of shingles on each of two to four places per shingle.
+
+    The number of places is a power of two, so a sketch folds into one of half its
+    size. Places are packed into longs.
+    """
+    bits = max(LEAST_BITS, 2 << len(shingles).bit_length())
+    places = (shingles & np.uint64(bits - 1)).astype(np.intp)
+    return np.packbits(np.bincount(places, minlength=bits).astype(np.uint8) & 1).view(np.int64)
+
+
+def _differing_bits(one: Column, other: Column) -> Column:
+    """In how many places two sketches differ, the larger one folded to the smaller one's size."""
+    n = F.least(F.size(one), F.size(other))
+    one, other = (
+        F.when(
+            F.size(s) > n, F.zip_with(F.slice(s, F.lit(1), n), F.slice(s, n + 1, n), lambda x, y: x.bitwiseXOR(y))
+        ).otherwise(s)
+        for s in (one, other)
+    )
+    return F.aggregate(
+        F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    )
 
 
 def shingle_ranks(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +81,19 @@ def shingle_ranks(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     total = docs.count()
     sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("text")
     if total > SAMPLE_TEXTS:
-        sample = sample.sample(min(1.0, 1.2 * SAMPLE_TEXTS / total), seed=3)
-    sets = [shingle_set(r.text.encode(), size) for r in sample.limit(SAMPLE_TEXTS).collect()]
-    codes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-    return codes[n >= FREQUENT], n[n >= FREQUENT]
+        sample = sample.sample(SAMPLE_TEXTS / total, seed=3)
+
+    def coded(batches):
+        for batch in batches:
+            sets = [shingle_set(text, size) for text in texts(batch["text"])]
+            codes = np.concatenate([np.zeros(0, np.uint64), *sets])
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], ["shingle"])
+
+    counts = sample.mapInArrow(coded, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+    found = counts.toArrow()
+    codes, n = found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(codes)
+    return codes[order], n[order]
 
 
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -127,9 +156,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perce
         sets.select(F.col("set_code").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "sketch", "place")))
         for x in ("a", "b")
     )
-    bits = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
-    )
+    bits = _differing_bits(F.col("sketch_a"), F.col("sketch_b"))
     close = stored(
         pairs.join(one, "a")
         .join(other, "b")
@@ -137,8 +164,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perce
         .select("a", "b", "place_a", "place_b"),
         "close-pairs",
     )
-    wanted = close.select("a", "place_a").union(close.select("b", "place_b")).distinct().select("a", "place_a.*")
-    bodies = stored(docs.join(wanted, ["text_code", "id_code"]).dropDuplicates(["a"]).select("a", "text"), "close-texts")
+    wanted = stored(
+        close.select("a", "place_a").union(close.select("b", "place_b")).distinct().select("a", "place_a.*"),
+        "close-places",
+    )
+    few = wanted.count() <= BROADCAST_ROWS  # of 24 bytes; more of them are shuffled with the texts
+    found = docs.join(F.broadcast(wanted) if few else wanted, ["text_code", "id_code"])
+    bodies = stored(found.dropDuplicates(["a"]).select("a", "text"), "close-texts")
 
     def compared(batches):
         last_text, last_set = None, None
