@@ -30,15 +30,15 @@ from pyspark.sql import functions as F
 
 from encore.llm.codes import LOWER, texts, window_codes, word_codes
 from encore.llm.components import components
-from encore.llm.storage import documents, stored
+from encore.llm.storage import broadcast_if_few, documents, stored
 
 SHINGLE_WORDS = 4
 PERCENT = 85
-SAMPLE_TEXTS = 16_000
+SAMPLE_SHARE = 0.25
+RANKED = 2_000_000
 SAMPLE_CHARS = 20_000
 FREQUENT = 2
 LEAST_BITS = 512
-BROADCAST_ROWS = 2_000_000
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
@@ -73,15 +73,13 @@ def _differing_bits(one: Column, other: Column) -> Column:
 
 
 def shingle_ranks(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the shingles that stand in several texts of a bounded sample.
+    """Codes and counts of the shingles that stand in several texts of a sample.
 
     They order shingles from rare to frequent, which saves comparisons; any
-    order gives the same links.
+    order gives the same links. The sample grows with the texts, so that unranked
+    shingles stay rare; the most frequent ones, about ``RANKED``, are returned.
     """
-    total = docs.count()
-    sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("text")
-    if total > SAMPLE_TEXTS:
-        sample = sample.sample(SAMPLE_TEXTS / total, seed=3)
+    sample = docs.where(F.length("text") <= SAMPLE_CHARS).select("text").sample(SAMPLE_SHARE, seed=3)
 
     def coded(batches):
         for batch in batches:
@@ -89,9 +87,17 @@ def shingle_ranks(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
             codes = np.concatenate([np.zeros(0, np.uint64), *sets])
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64))], ["shingle"])
 
-    counts = sample.mapInArrow(coded, "shingle long").groupBy("shingle").count().where(F.col("count") >= FREQUENT)
-    found = counts.toArrow()
-    codes, n = found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    counts = sample.mapInArrow(coded, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts.where(F.col("n") >= FREQUENT), "shingle-ranks")
+    least, total = FREQUENT, 0
+    by_count = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).agg(F.count(F.lit(1)).alias("k"))
+    for row in by_count.orderBy(F.desc("n")).collect():
+        total += row.k
+        if total > RANKED:
+            least = row.n + 1
+            break
+    found = counts.where(F.col("n") >= least).toArrow()
+    codes, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(codes)
     return codes[order], n[order]
 
@@ -168,8 +174,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perce
         close.select("a", "place_a").union(close.select("b", "place_b")).distinct().select("a", "place_a.*"),
         "close-places",
     )
-    few = wanted.count() <= BROADCAST_ROWS  # of 24 bytes; more of them are shuffled with the texts
-    found = docs.join(F.broadcast(wanted) if few else wanted, ["text_code", "id_code"])
+    found = docs.join(broadcast_if_few(wanted), ["text_code", "id_code"])
     bodies = stored(found.dropDuplicates(["a"]).select("a", "text"), "close-texts")
 
     def compared(batches):

@@ -18,7 +18,7 @@ from encore.llm.repeats import Windows, cut_repeats
 from encore.llm.storage import documents
 
 PHRASE_WORDS = 20
-GRAM_WORDS = 5
+GRAM_WORDS = 8
 
 
 def _letters():

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.codes import BYTE_CODES, texts, window_codes, word_codes, word_spans
-from encore.llm.storage import stored
+from encore.llm.storage import broadcast_if_few, stored
 
 SAMPLE_TEXTS = 1_000
 SAMPLE_CHARS = 20_000
@@ -137,11 +137,12 @@ def repeated_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
         .where("a < b or again")
         .select("key")
     )
-    wanted = (
+    wanted = stored(
         keys.join(repeated, "key")
         .groupBy("text_code")
         .agg(F.collect_set("key").alias("keys"))
-        .join(copied, "text_code", "full")
+        .join(copied, "text_code", "full"),
+        "repeat-texts",
     )
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -173,7 +174,9 @@ def repeated_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
                     ["key", "doc_id", "text_code", "start", "end", "piece"],
                 )
 
-    chosen = docs.join(wanted, "text_code").select("doc_id", "text_code", "text", "keys", "copied")
+    # Texts without repeats are left out before the others are shuffled.
+    some = docs.join(broadcast_if_few(wanted.select("text_code")), "text_code", "left_semi")
+    chosen = some.join(wanted, "text_code").select("doc_id", "text_code", "text", "keys", "copied")
     return stored(chosen.mapInArrow(cut, PIECE.format(id=kind)), "repeat-pieces")
 
 
@@ -256,9 +259,15 @@ def cut_repeats(docs: DataFrame, windows: Windows, locate, keep_first: bool) ->
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_code"))
     spans = repeated_spans(docs, windows, locate, keep_first)
     spans = stored(spans.withColumnsRenamed({"doc_id": "_id", "text_code": "_code"}), "repeat-spans")
-    joined = docs.join(
-        spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_code") == F.col("_code")), "left"
-    ).select("doc_id", "text", "spans")
+    # Only texts that lose something are shuffled to their spans.
+    cut_codes = broadcast_if_few(stored(spans.select(F.col("_code").alias("text_code")).distinct(), "cut-texts"))
+    whole = docs.join(cut_codes, "text_code", "left_anti")
+    joined = (
+        docs.join(cut_codes, "text_code", "left_semi")
+        .join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_code") == F.col("_code")), "left")
+        .select("doc_id", "text", "spans")
+        .unionByName(whole.select("doc_id", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans")))
+    )
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]):

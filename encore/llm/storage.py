@@ -3,10 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from encore.session import run_dir
 
 
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored table of short keys, marked for broadcast up to ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 
