@@ -13,8 +13,14 @@ OK = "ok"
 
 
 def parsed(body: Column | str) -> Column:
-    """The body as a variant; null when absent or not JSON."""
-    return F.try_parse_json(col_(body))
+    """The body as a variant; null when absent or not JSON.
+
+    The parser ignores text after a complete value. A body with such text can't
+    stand both in an array and in an object, which tells it apart.
+    """
+    text = col_(body)
+    alone = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))).isNotNull() for a, b in ("[]", ('{"b":', "}"))]
+    return F.when(alone[0] & alone[1], F.try_parse_json(text))
 
 
 def string_field(body: Column | str, key: str) -> Column:
