@@ -1,18 +1,14 @@
 """Applying the command log continuously as commands arrive.
 
-Every command's effect depends only on its user's other commands (its own
-(user, set) pairs and the user's first erase), so each micro-batch:
+Every command's effect depends only on its user's other commands, so each batch:
 
-1. keeps the commands whose ``command_id`` is new (repeats across batches
-   are dropped against the stored log) and stores them with the user their
-   session resolves to;
-2. recomputes, for the users touched by the batch only, the ordered fold of
-   *all* their stored commands, so a late command is put in its ``(ts,
-   command_id)`` place;
-3. writes new versions of the saved sets, users and sessions named by the
-   batch id, replacing the touched users' rows.
+1. stores its commands with the user their session resolves to, by user bucket;
+2. folds *all* stored commands of the users it touches, each command once and in
+   the order of ``(ts, command_id)``, so a late command takes its proper place;
+3. stores the outcome for these users: their saved sets, and whether they are erased.
 
-A replayed batch finds its versions already written and does nothing.
+A user's state is that of the last batch that touched them, or the given tables'
+where none did. Nothing is rewritten, and a batch reads only the buckets of its users.
 """
 
 from __future__ import annotations
@@ -22,99 +18,59 @@ from pyspark.sql import functions as F
 
 from encore.operators import commands as cmd
 from encore.plans.catalog import published
-from encore.session import path_exists, prepare, run_dir
-from encore.sources.schemas import schema
+from encore.session import run_dir
 from encore.sources.tables import read_table
-from encore.sources.versions import version_path
-from encore.streaming.sinks import batch_folder, write_batch_once
+from encore.streaming.request_stream import run_batches, table_source
+from encore.streaming.sinks import committed, write_attempt
 
-STATE_TABLES = ("user_schedules", "app_users", "user_sessions")
-
-
-def _latest(spark: SparkSession, root: str, table: str, base: DataFrame, done: list[int]) -> DataFrame:
-    return spark.read.parquet(version_path(root, table, str(done[-1]))) if done else base
-
-
-def _committed_before(spark: SparkSession, log_dir: str, state_dir: str, batch_id: int) -> list[int]:
-    """Batch ids below ``batch_id`` whose state versions were committed, in order.
-
-    The batch ids come from the stored log's partition folders (one small
-    integer per batch), so a restarted stream finds the state it left.
-    """
-    ids = sorted(r.batch_id for r in spark.read.parquet(log_dir).select("batch_id").distinct().collect())
-    return [
-        b for b in ids
-        if b < batch_id and path_exists(spark, f"{version_path(state_dir, 'user_schedules', str(b))}/_SUCCESS")
-    ]
+BUCKETS = 64
+SAVES = "user_id string, schedule_id string, created_at timestamp"
+TOUCHED = "user_id string, erased_at timestamp, tombstone boolean"
 
 
 def run_command_stream(
-    spark: SparkSession,
-    source_dir: str,
-    tables_dir: str,
-    out_root: str,
-    max_files_per_trigger: int | None = None,
-) -> int | None:
-    """Apply every command file available now; returns the last committed batch id.
-
-    Versions live under ``out_root/state/<table>/v=<batch_id>``; the stored
-    command log under ``out_root/log``; progress under ``out_root/_checkpoint``.
-    """
-    prepare(spark)
-    base = {t: read_table(spark, tables_dir, t) for t in STATE_TABLES}
+    spark: SparkSession, source_dir: str, tables_dir: str, root: str, max_files_per_trigger: int | None = None
+) -> None:
+    """Apply every command file available now to the state below ``root``."""
+    sessions, users, saves = (read_table(spark, tables_dir, t) for t in ("user_sessions", "app_users", "user_schedules"))
     published_ids = published(read_table(spark, tables_dir, "schedules")).select("id")
-    log_dir, state_dir = f"{out_root}/log", f"{out_root}/state"
-    committed: list[int] = []  # batch ids committed by this run
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{version_path(state_dir, 'user_schedules', str(batch_id))}/_SUCCESS"
-        if path_exists(spark, marker):
-            committed.append(batch_id)
-            return
-        earlier = (
-            spark.read.parquet(log_dir).where(F.col("batch_id") < batch_id)
-            if path_exists(spark, log_dir)
-            else None
+    def write(batch: DataFrame, attempt: str) -> None:
+        resolved = cmd.resolve_commands(cmd.distinct_commands(batch), sessions, users)
+        # Commands without a user change nothing.
+        known = resolved.where("user_id is not null").withColumn(
+            "bucket", F.pmod(F.xxhash64("user_id"), F.lit(BUCKETS)).cast("int")
         )
-        fresh = cmd.distinct_commands(batch)
-        if earlier is not None:
-            fresh = fresh.join(earlier.select("command_id"), "command_id", "left_anti")
-        resolved = cmd.resolve_commands(fresh, base["user_sessions"], base["app_users"])
-        write_batch_once(spark, resolved, log_dir, batch_id)
-
-        stored = spark.read.parquet(log_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = spark.read.parquet(batch_folder(log_dir, batch_id)).where(F.col("user_id").isNotNull())
-        users = touched.select("user_id").distinct()
-        theirs = stored.join(users, "user_id", "left_semi")
-        decided = cmd.decide(theirs, published_ids)
+        added = write_attempt(known.hint("rebalance", "bucket"), root, "log", attempt, "bucket")
+        touched = added.select("user_id", "bucket").distinct()
+        log = committed(spark, root, "log", known.schema).drop("batch_id")
+        log = log.join(touched.select("bucket").distinct(), "bucket", "left_semi")
+        theirs = log.join(touched, ["user_id", "bucket"], "left_semi").unionByName(added)
+        decided = write_attempt(cmd.decide(cmd.distinct_commands(theirs), published_ids), root, "decisions", attempt)
+        # Commands after an erase have no user any more; the touched users come from the log.
         erased = cmd.erased_users(decided)
+        write_attempt(touched.select("user_id").join(erased, "user_id", "left"), root, "touched", attempt)
+        folded = cmd.fold_saves(saves.join(touched, "user_id", "left_semi"), decided)
+        write_attempt(folded.select("user_id", "schedule_id", "created_at"), root, "saves", attempt)
+
+    run_batches(spark, "commands", source_dir, root, write, max_files_per_trigger)
 
-        prior = {t: _latest(spark, state_dir, t, base[t], _committed_before(spark, log_dir, state_dir, batch_id))
-                 for t in STATE_TABLES}
-        saves_base = base["user_schedules"].join(users, "user_id", "left_semi")
-        recomputed = cmd.fold_saves(saves_base, decided)
-        new_saves = prior["user_schedules"].join(users, "user_id", "left_anti").unionByName(
-            recomputed.select(*prior["user_schedules"].columns)
-        )
-        new_users = cmd.tombstone(prior["app_users"], erased)
-        new_sessions = cmd.purge_sessions(prior["user_sessions"], erased)
-        # Saved sets last: its marker is what a replay checks.
-        for name, df in (("app_users", new_users), ("user_sessions", new_sessions), ("user_schedules", new_saves)):
-            df.write.mode("errorifexists").parquet(version_path(state_dir, name, str(batch_id)))
-        committed.append(batch_id)
 
-    reader = spark.readStream.schema(schema("commands"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (
-        reader.parquet(source_dir)
-        .writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{out_root}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def current_state(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
+    """Saved sets, users and sessions after all committed batches."""
+    last = committed(spark, root, "touched", TOUCHED).groupBy("user_id").agg(
+        F.max("batch_id").alias("batch_id"),
+        F.min("erased_at").alias("erased_at"),
+        F.coalesce(F.max("tombstone"), F.lit(False)).alias("tombstone"),
     )
-    query.awaitTermination()
-    return committed[-1] if committed else None
+    erased = last.where("erased_at is not null")
+    saves = read_table(spark, tables_dir, "user_schedules")
+    newest = committed(spark, root, "saves", SAVES).join(last, ["user_id", "batch_id"], "left_semi")
+    return {
+        "user_schedules": saves.join(last, "user_id", "left_anti").unionByName(newest.select(*saves.columns)),
+        "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
+        "user_sessions": cmd.purge_sessions(read_table(spark, tables_dir, "user_sessions"), erased),
+    }
 
 
 def apply_user_commands_stream(
@@ -122,8 +78,6 @@ def apply_user_commands_stream(
 ) -> DataFrame:
     """Saved sets after streaming the command log; equals the batch fold of the whole log."""
     root = (out_root or run_dir(spark, "apply_user_commands_stream")).rstrip("/")
-    source = source_dir or f"{tables_dir.rstrip('/')}/commands.parquet"
-    last = run_command_stream(spark, source, tables_dir, root)
-    if last is None:
-        return read_table(spark, tables_dir, "user_schedules")
-    return spark.read.parquet(version_path(f"{root}/state", "user_schedules", str(last)))
+    source = source_dir or table_source(tables_dir, "commands")
+    run_command_stream(spark, source, tables_dir, root)
+    return current_state(spark, tables_dir, root)["user_schedules"]

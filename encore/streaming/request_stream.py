@@ -1,145 +1,102 @@
 """Streaming request-log ingest and rate-limit detection.
 
-Both read the raw log as it arrives (a folder of Parquet files), accept rows
-up to ``late`` behind the newest event time seen, and drop repeated
-deliveries of a ``request_id`` with state kept only for that horizon.
+Both read the raw log as it arrives (a folder of Parquet files) and accept rows
+however late they are: a batch is compared with the stored rows of the days it
+touches, so no row is dropped for its age and no state outgrows the executors.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.web import client_ip
-from encore.plans.logs import RATE_LIMIT_MAX, RATE_LIMIT_WINDOW, enrich_requests, rate_limit_counts
+from encore.plans.logs import RATE_LIMIT_MAX, RATE_LIMIT_WINDOW, distinct_requests, enrich_requests
 from encore.session import prepare, run_dir
 from encore.sources.schemas import schema
 from encore.sources.tables import read_table
-from encore.streaming.sinks import write_batch_once
+from encore.streaming.sinks import commit, committed, is_committed, new_attempt, write_attempt
 
-DEFAULT_LATENESS = "3 days"
+REQUESTS = (
+    "request_id bigint, ts timestamp, method string, host string, path string, client_ip string, "
+    "locale string, session_token string, user_id string, day date"
+)
+HITS = "client_ip string, window_start timestamp, window_end timestamp, request_id bigint, day date"
+BREACHES = "client_ip string, window_start timestamp, window_end timestamp, requests bigint"
 
 
-def request_source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    prepare(spark)
-    reader = spark.readStream.schema(schema("request_log"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+def table_source(tables_dir: str, table: str) -> str:
+    """A stored table as a stream's source; as a pattern, it may be one file or a folder."""
+    return f"{tables_dir.rstrip('/')}/{table}.parquet*"
 
 
-def run_request_ingest(
+def run_batches(
     spark: SparkSession,
+    table: str,
     source_dir: str,
-    sessions: DataFrame,
-    out_dir: str,
-    checkpoint_dir: str,
-    late: str = DEFAULT_LATENESS,
+    root: str,
+    write: Callable[[DataFrame, str], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every file available now into ``out_dir``, then stop.
+    """Hand every file available now to ``write(batch, attempt)``, then stop.
 
-    Run it again (same folders) after more files arrive: the checkpoint keeps
-    the read position and the dedup state, and each micro-batch writes its own
-    folder once, so a restart neither loses nor repeats rows.
+    Each batch is committed once, after its last write. Run it again with the
+    same folders after a stop or when more files have arrived.
     """
-    deduped = (
-        request_source(spark, source_dir, max_files_per_trigger)
-        .withWatermark("ts", late)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
+    prepare(spark)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(spark, enrich_requests(batch, sessions), out_dir, batch_id)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if not is_committed(spark, root, batch_id):
+            attempt = new_attempt(batch_id)
+            write(batch, attempt)
+            commit(spark, root, batch_id, attempt)
 
+    reader = spark.readStream.schema(schema(table))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (
-        deduped.writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint_dir)
+        reader.parquet(source_dir)
+        .writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).drop("batch_id")
+def _day(ts: Column | str) -> Column:
+    """The day a row is stored under; rows without a time share the first one."""
+    return F.coalesce(F.to_date(ts), F.lit("1970-01-01").cast("date"))
 
 
 def request_log_stream_ingest(
-    spark: SparkSession, tables_dir: str, source_dir: str | None = None, out_root: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    source_dir: str | None = None,
+    out_root: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest the request log as a stream and return the written table.
 
     ``source_dir`` is the folder the log files arrive in (default: the
-    request_log table of ``tables_dir``).
+    request_log table of ``tables_dir``). Repeated deliveries share their time,
+    so a batch is only compared with the written rows of its own days.
     """
     root = (out_root or run_dir(spark, "request_log_stream_ingest")).rstrip("/")
-    source = source_dir or f"{tables_dir.rstrip('/')}/request_log.parquet"
+    source = source_dir or table_source(tables_dir, "request_log")
     sessions = read_table(spark, tables_dir, "user_sessions")
-    run_request_ingest(spark, source, sessions, f"{root}/requests", f"{root}/_checkpoint")
-    return read_ingested(spark, f"{root}/requests")
-
-
-def run_rate_limit(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    late: str = DEFAULT_LATENESS,
-    max_requests: int = RATE_LIMIT_MAX,
-    window: str = RATE_LIMIT_WINDOW,
-    max_files_per_trigger: int | None = None,
-):
-    """Emit each breaching (address, window) once its count is final; returns the query.
 
-    Windows close when the watermark (newest event time minus ``late``)
-    passes their end; append mode writes them to ``out_dir`` exactly once.
-    """
-    keyed = (
-        request_source(spark, source_dir, max_files_per_trigger)
-        .select(client_ip("edge_ip", "forwarded_for").alias("client_ip"), "ts", "request_id")
-        .where(F.col("client_ip").isNotNull())
-        .withWatermark("ts", late)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    counts = keyed.groupBy("client_ip", F.window("ts", window).alias("w")).agg(F.count(F.lit(1)).alias("requests"))
-    flagged = counts.where(F.col("requests") > max_requests).select(
-        "client_ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests"
-    )
-    query = (
-        flagged.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
+    def write(batch: DataFrame, attempt: str) -> None:
+        days = batch.select(_day("ts").alias("day")).distinct()
+        written = committed(spark, root, "requests", REQUESTS).join(days, "day", "left_semi")
+        fresh = distinct_requests(batch).join(written.select("request_id"), "request_id", "left_anti")
+        rows = enrich_requests(fresh, sessions).withColumn("day", _day("ts"))
+        write_attempt(rows.hint("rebalance", "day"), root, "requests", attempt, "day")
 
-
-def close_open_windows(
-    spark: SparkSession,
-    source_dir: str,
-    emitted: DataFrame,
-    watermark,
-    late: str = DEFAULT_LATENESS,
-    max_requests: int = RATE_LIMIT_MAX,
-    window: str = RATE_LIMIT_WINDOW,
-) -> DataFrame:
-    """Windows still open when a bounded input has ended, counted in batch.
-
-    Only rows newer than the watermark minus twice the lateness can belong to
-    a window not yet emitted; windows the stream already emitted are left out.
-    """
-    log = spark.read.schema(schema("request_log")).parquet(source_dir)
-    if watermark is not None:
-        horizon = F.expr(f"INTERVAL {late}")
-        log = log.where(F.col("ts") > F.lit(watermark) - horizon - horizon)
-    counts = rate_limit_counts(log, window).where(F.col("requests") > max_requests)
-    return counts.join(emitted.select("client_ip", "window_start"), ["client_ip", "window_start"], "left_anti")
+    run_batches(spark, "request_log", source, root, write, max_files_per_trigger)
+    return committed(spark, root, "requests", REQUESTS).drop("day", "batch_id")
 
 
 def rate_limit_stream(
@@ -147,22 +104,32 @@ def rate_limit_stream(
     tables_dir: str,
     source_dir: str | None = None,
     out_root: str | None = None,
-    input_complete: bool = True,
+    max_requests: int = RATE_LIMIT_MAX,
+    window: str = RATE_LIMIT_WINDOW,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rate-limit breaches from the request log read as a stream.
 
-    With ``input_complete`` the windows still open at the end of the input
-    are finalised in batch and written next to the streamed ones.
+    Each batch recounts the windows that its rows fall into, over all stored
+    requests. A window's count never falls, so its largest one is current.
     """
     root = (out_root or run_dir(spark, "rate_limit_stream")).rstrip("/")
-    source = source_dir or f"{tables_dir.rstrip('/')}/request_log.parquet"
-    query = run_rate_limit(spark, source, f"{root}/emitted", f"{root}/_checkpoint")
-    out_schema = "client_ip string, window_start timestamp, window_end timestamp, requests bigint"
-    emitted = spark.read.schema(out_schema).parquet(f"{root}/emitted")
-    if not input_complete:
-        return emitted
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    wm = dt.datetime.fromisoformat(watermark.replace("Z", "+00:00")) if watermark else None
-    close_open_windows(spark, source, emitted, wm).write.mode("errorifexists").parquet(f"{root}/closed_at_end")
-    return emitted.unionByName(spark.read.schema(out_schema).parquet(f"{root}/closed_at_end"))
+    source = source_dir or table_source(tables_dir, "request_log")
+    keys = ["client_ip", "window_start", "window_end"]
+
+    def write(batch: DataFrame, attempt: str) -> None:
+        hits = (
+            batch.select(client_ip("edge_ip", "forwarded_for").alias("client_ip"), F.window("ts", window), "request_id")
+            .where(F.col("client_ip").isNotNull())
+            .select("client_ip", F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "request_id", _day("window.start").alias("day"))
+        )
+        added = write_attempt(hits.hint("rebalance", "day"), root, "hits", attempt, "day")
+        earlier = committed(spark, root, "hits", HITS).drop("batch_id")
+        earlier = earlier.join(added.select("day").distinct(), "day", "left_semi")
+        touched = earlier.join(added.select(*keys).distinct(), keys, "left_semi").unionByName(added)
+        counts = touched.groupBy(*keys).agg(F.count_distinct("request_id").alias("requests"))
+        write_attempt(counts.where(F.col("requests") > max_requests), root, "breaches", attempt)
+
+    run_batches(spark, "request_log", source, root, write, max_files_per_trigger)
+    return committed(spark, root, "breaches", BREACHES).groupBy(*keys).agg(F.max("requests").alias("requests"))

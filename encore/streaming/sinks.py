@@ -1,26 +1,53 @@
-"""Idempotent per-batch folders for ``foreachBatch`` sinks."""
+"""Tables written batch by batch, of which only committed batches are read.
+
+Every attempt at a batch writes folders of its own, and a commit naming the
+attempt is written last. What an interrupted attempt left is never read, so a
+restarted stream repeats the batch without anyone clearing up first.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from encore.session import path_exists
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def new_attempt(batch_id: int) -> str:
+    return f"batch-{batch_id}-{uuid.uuid4().hex}"
+
+
+def write_attempt(df: DataFrame, root: str, table: str, attempt: str, *partition: str) -> DataFrame:
+    """Write an attempt's rows of ``table`` and read them back."""
+    path = f"{root}/{table}/attempt={attempt}"
+    df.write.partitionBy(*partition).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def commit(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
+    """Make all tables that ``attempt`` wrote visible at once."""
+    spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id").write.json(
+        f"{root}/commits/attempt={attempt}"
+    )
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    schema = "batch_id bigint, attempt string"
+    if not path_exists(spark, f"{root}/commits"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(f"{root}/commits")
+
 
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return not _commits(spark, root).where(f"batch_id = {batch_id}").isEmpty()
 
-def write_batch_once(spark: SparkSession, df: DataFrame, root: str, batch_id: int) -> bool:
-    """Write ``df`` as the folder of ``batch_id`` unless a replay already committed it.
 
-    Returns whether anything was written. A folder left without its commit
-    marker by a crash is reported, never deleted.
-    """
-    target = batch_folder(root, batch_id)
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        return False
-    if path_exists(spark, target):
-        raise RuntimeError(f"{target} holds an uncommitted write; move it aside before restarting")
-    df.write.mode("errorifexists").parquet(target)
-    return True
+def committed(spark: SparkSession, root: str, table: str, schema: str | StructType) -> DataFrame:
+    """Rows of ``table`` from all committed batches, with their ``batch_id``."""
+    kind = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema.fields))
+    kind = kind.add("attempt", "string")
+    path = f"{root}/{table}"
+    rows = spark.read.schema(kind).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], kind)
+    return rows.join(_commits(spark, root), "attempt").drop("attempt")
