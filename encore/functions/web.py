@@ -122,7 +122,11 @@ def web_origin(value: Column | str) -> Column:
     # Other schemes: "//" authority is optional; host and port stay as written.
     other_auth = F.when(rest.startswith("//"), F.regexp_extract(rest, r"^//([^/?#]*)", 1)).otherwise("")
     other_auth = F.regexp_replace(other_auth, r"^.*@", "")
-    other = F.concat(scheme, F.lit("://"), other_auth)
+    other_port = F.regexp_replace(F.regexp_extract(other_auth, r":([0-9]*)\z", 1), r"^0+(?=[0-9])", "")
+    other_ok = other_auth.rlike(r"^((\[[0-9A-Fa-f:.]+\]|[^\s<>^|\[\]:\\]+)(:[0-9]*)?)?\z") & (
+        (other_port == "") | (F.length(other_port) <= 5) & (other_port.try_cast("int") <= 65535)
+    )
+    other = F.when(other_ok, F.concat(scheme, F.lit("://"), other_auth))
 
     is_special = scheme.isin(*_SPECIAL_PORTS)
     return F.when(parsed, F.when(is_special, special).otherwise(other))

@@ -7,8 +7,6 @@ new table versions under a run folder and publish them together.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from encore.operators.integrity import (
 from encore.session import run_dir
 from encore.sources.schemas import CATALOG_TABLES, TABLES, USER_TABLES, schema
 from encore.sources.tables import read_table, read_tables
-from encore.sources.versions import publish
+from encore.sources.versions import new_version, publish
 
 CHECKED_TABLES = CATALOG_TABLES + USER_TABLES
 
@@ -74,7 +72,7 @@ def _publish_cascade(
     for table, df in tables.items():
         keys = gone.where(F.col("table_name") == table).select(F.col("row_key").alias("_rk"))
         kept[table] = df.join(keys, row_key(TABLES[table]) == keys["_rk"], "left_anti")
-    publish(spark, root, uuid.uuid4().hex, kept)
+    publish(spark, root, new_version(), kept)
     return gone
 
 
@@ -146,7 +144,7 @@ def ingest_catalog_tables(spark: SparkSession, tables_dir: str, out_root: str |
                 F.count("reason").alias("rows_rejected"),
             )
         )
-    publish(spark, root, uuid.uuid4().hex, accepted)
+    publish(spark, root, new_version(), accepted)
     report = _union(reports).withColumn("rows_written", F.col("rows_read") - F.col("rows_rejected"))
     report.write.mode("errorifexists").parquet(f"{root}/report")
     return spark.read.parquet(f"{root}/report")

@@ -39,11 +39,14 @@ GRAM = 2
 
 
 def query_param(url: Column | str, name: str) -> Column:
-    """The first value of query parameter ``name``, URL-decoded; null when absent."""
+    """The first value of query parameter ``name``, URL-decoded; null when absent.
+
+    A value with a malformed escape keeps its text, as browsers read it.
+    """
     u = F.col(url) if isinstance(url, str) else url
     pattern = rf"[?&]{name}=([^&#]*)"
     raw = F.regexp_extract(u, pattern, 1)
-    return F.when(u.rlike(pattern), F.try_url_decode(raw))
+    return F.when(u.rlike(pattern), F.coalesce(F.try_url_decode(raw), F.translate(raw, "+", " ")))
 
 
 def limit_param(url: str, default: int, high: int) -> Column:

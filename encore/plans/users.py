@@ -8,8 +8,6 @@ what they decided, read back from what they wrote.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,7 +28,7 @@ from encore.operators import commands as cmd
 from encore.plans.catalog import published
 from encore.session import run_dir
 from encore.sources.tables import read_table
-from encore.sources.versions import publish
+from encore.sources.versions import new_version, publish
 
 PROFILE_COLUMNS = (
     "id", "name", "email", "email_verified", "phone_number", "phone_number_verified", "created_at", "updated_at",
@@ -169,8 +167,9 @@ def _decided(spark: SparkSession, tables_dir: str, actions: tuple[str, ...] | No
 
 def _write_decisions(spark: SparkSession, root: str, decided: DataFrame) -> DataFrame:
     """Write every decision once; later steps read the written copy."""
-    decided.write.mode("errorifexists").parquet(f"{root}/decisions")
-    return spark.read.parquet(f"{root}/decisions")
+    path = f"{root}/decisions/v={new_version()}"
+    decided.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def save_schedules(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -186,7 +185,7 @@ def save_schedules(spark: SparkSession, tables_dir: str, out_root: str | None =
         F.min("ts").alias("created_at")
     )
     new_pairs = firsts.join(saves, ["user_id", "schedule_id"], "left_anti").select(*saves.columns)
-    publish(spark, root, uuid.uuid4().hex, {"user_schedules": saves.unionByName(new_pairs)})
+    publish(spark, root, new_version(), {"user_schedules": saves.unionByName(new_pairs)})
     return decided.select("command_id", "user_id", "schedule_id", "outcome")
 
 
@@ -197,7 +196,7 @@ def unsave_schedules(spark: SparkSession, tables_dir: str, out_root: str | None
     removed = decided.where(F.col("outcome") == "removed").select("user_id", "schedule_id")
     saves = read_table(spark, tables_dir, "user_schedules")
     kept = saves.join(removed, ["user_id", "schedule_id"], "left_anti").select(*saves.columns)
-    publish(spark, root, uuid.uuid4().hex, {"user_schedules": kept})
+    publish(spark, root, new_version(), {"user_schedules": kept})
     return decided.select("command_id", "user_id", "schedule_id", "outcome")
 
 
@@ -212,7 +211,7 @@ def erase_accounts(spark: SparkSession, tables_dir: str, out_root: str | None =
     publish(
         spark,
         root,
-        uuid.uuid4().hex,
+        new_version(),
         {
             "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
             "user_schedules": cmd.purge_saves(read_table(spark, tables_dir, "user_schedules"), erased),
@@ -255,7 +254,7 @@ def apply_commands(
 def apply_user_commands(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The saved sets after the whole command log is applied in event order."""
     root = (out_root or run_dir(spark, "apply_user_commands")).rstrip("/")
-    paths = apply_commands(spark, tables_dir, root, uuid.uuid4().hex)
+    paths = apply_commands(spark, tables_dir, root, new_version())
     return spark.read.parquet(paths["user_schedules"])
 
 

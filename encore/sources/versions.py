@@ -8,12 +8,20 @@ the input versions stay readable while the new ones are written.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MANIFEST_SCHEMA = "version string, table_name string, path string"
 
 
+def new_version() -> str:
+    """A version name of its own that sorts after those of earlier runs."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+
+
 def version_path(root: str, table: str, version: str) -> str:
     return f"{root.rstrip('/')}/{table}/v={version}"
 

@@ -109,3 +109,8 @@ def test_camel():
     assert [camel(c) for c in ("image_url", "artist_ids", "id", "featured_logo_url")] == [
         "imageUrl", "artistIds", "id", "featuredLogoUrl",
     ]
+
+
+def test_web_origin_checks_hosts_and_ports_of_every_scheme(spark):
+    values = ["exp://a b", "exp://a:99999", "exp://a:x", "exp://:80", "exp://a:8081/x", "exp://[::1]:1", "exp://"]
+    assert one_column(spark, values, web_origin) == [None, None, None, None, "exp://a:8081", "exp://[::1]:1", "exp://"]

@@ -22,3 +22,9 @@ def test_schedule_lists_match_single_requests(spark, sf001):
             start_to=r.start_to, k=r.k,
         )
         assert r.schedule_ids == [x.id for x in want.orderBy("rank").collect()]
+
+
+def test_malformed_escape_keeps_its_text(spark):
+    urls = ["https://a.test/x?q=50%", "https://a.test/x?q=a%20b", "https://a.test/x?q=50%+off", "https://a.test/x"]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select(requests.query_param("url", "q")).collect()
+    assert [r[0] for r in rows] == ["50%", "a b", "50% off", None]
