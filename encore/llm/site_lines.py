@@ -1,7 +1,8 @@
 """Removal of lines that many pages of one site share.
 
-For each site, the share of its pages that hold a line tells boilerplate from
-content. Lines above the ratio are few per site (their number is at most the
+For each site, the share of its different pages that hold a line tells
+boilerplate from content. Copies of a page count once, since they would
+otherwise turn its content into boilerplate. Lines above the ratio are few per site (their number is at most the
 mean number of lines per page divided by the ratio), so each site's lines fit
 one array, which is joined to the site's pages.
 """
@@ -32,27 +33,24 @@ def boilerplate_lines(
     ratio: float = RATIO,
     min_pages: int = MIN_PAGES,
 ) -> DataFrame:
-    """Per site, the keys of the lines on more than ``ratio`` of its pages.
+    """Per site, the keys of the lines on more than ``ratio`` of its different pages.
 
-    A line counts once per page. Lines on fewer than ``min_pages`` pages and
-    blank lines are never boilerplate. Rows without a site form one site.
+    Pages with the same lines count as one, and a line counts once per page.
+    Lines on fewer than ``min_pages`` different pages and blank lines are never
+    boilerplate. Rows without a site form one site.
     """
-    pages = docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("body"))
+    filled = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
+    pages = docs.select(
+        F.col(host_col).alias("host"),
+        F.array_distinct(F.transform(filled, _line_key)).alias("lines"),
+    ).distinct()
     totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    lines = pages.select(
-        "host",
-        F.explode(
-            F.array_distinct(
-                F.transform(
-                    F.filter(F.split("body", "\n"), lambda x: F.trim(x) != ""), _line_key
-                )
-            )
-        ).alias("line"),
-    )
+    # Unlike explode, explode_outer adds no filter below the shuffle, so both counts share it.
+    lines = pages.select("host", F.explode_outer("lines").alias("line"))
     counts = (
         lines.groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_pages)
+        .where(F.col("line").isNotNull() & (F.col("n") >= min_pages))
     )
     common = counts.alias("c").join(
         totals.alias("t"),

@@ -43,6 +43,14 @@ def test_lines_that_a_site_repeats_are_dropped(spark):
     assert got[9] == "menu\nown 9\n\nend" and got[90] is None and got[91] == "" and len(got) == len(rows)
 
 
+def test_copies_of_a_page_keep_its_content(spark):
+    rows = [(i, "a", f"menu\nown {i}") for i in range(20)]
+    rows += [(i, "a", "menu\nstory\nits end" + "\n" * (i % 2)) for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = {r.doc_id: r.text.strip() for r in drop_site_lines(docs).collect()}
+    assert got == {i: f"own {i}" if i < 20 else "story\nits end" for i in range(40)}
+
+
 def test_contained_items_equal_comparing_every_pair(spark):
     rng = random.Random(6)
     words = lambda n: [f"W{rng.randrange(900)}," for _ in range(n)]
