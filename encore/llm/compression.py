@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.codes import LOWER, texts
+from encore.llm.jaccard_groups import shingle_set
 from encore.llm.labelled import balanced_weights, fold, training_sample
 from encore.llm.storage import documents
 
@@ -30,6 +31,8 @@ MIN_TEXTS = 4
 MIN_DEVIATIONS = 6.5
 COMMON_SEGMENTS = 12
 DICTIONARY_BYTES = 4096
+COPY_SHINGLE_WORDS = 3
+SKETCH_BITS = 6
 FOLDS, HELD_FOLD = 3, 1
 THRESHOLD = 0.7
 
@@ -39,16 +42,41 @@ def _segments(text: bytes) -> set[bytes]:
     return {b" " + w[:k] for w in words for k in PREFIXES}
 
 
+def different_texts(group: Iterable[bytes]) -> list[bytes]:
+    """The texts of ``group`` without near copies of an earlier one.
+
+    Of each text's word shingles, the smallest code in each of 64 ranges is
+    kept. The share of these codes that agree estimates the Jaccard similarity.
+    Texts are near copies from a quarter on: two copies of one text in which
+    every tenth word was changed have 0.36, unrelated texts below 0.1.
+    """
+    group = list(group)
+    empty = np.uint64(2**64 - 1)
+    sketches = np.full((len(group), 1 << SKETCH_BITS), empty)
+    different: list[bytes] = []
+    for text in group:
+        codes = shingle_set(text, COPY_SHINGLE_WORDS)
+        ranges, smallest = np.unique(codes >> np.uint64(64 - SKETCH_BITS), return_index=True)
+        sketch = sketches[len(different)]
+        sketch[:] = empty
+        sketch[ranges.astype(np.intp)] = codes[smallest]
+        known, filled = sketches[: len(different)], sketch != empty
+        agree = ((known == sketch) & filled).sum(1)
+        if not (4 * agree >= ((known != empty) | filled).sum(1)).any():
+            different.append(text)
+    return different
+
+
 def build_dictionaries(toxic: Iterable[bytes], ordinary: Iterable[bytes]) -> tuple[bytes, bytes]:
     """Contents of the toxic and of the ordinary dictionary.
 
     A segment is toxic when the share of toxic texts that hold it exceeds that
-    of ordinary texts by ``MIN_DEVIATIONS`` standard deviations. Texts that
-    begin alike count once, so that copies of one text do not vote for its words.
+    of ordinary texts by ``MIN_DEVIATIONS`` standard deviations. Near copies
+    count once, so that copies of one text do not vote for its words.
     """
     counts, totals = (Counter(), Counter()), [0, 0]
     for kind, group in enumerate((ordinary, toxic)):
-        for text in {t[:60]: t for t in group}.values():
+        for text in different_texts(group):
             counts[kind].update(_segments(text))
             totals[kind] += 1
     n_ordinary, n_toxic = (max(1, n) for n in totals)

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
-from encore.llm.compression import fit
+from encore.llm.compression import different_texts, fit
 from encore.llm.content_sort import content_sort_dedup
 from encore.llm.decontaminate import find_items, normalised, shingles
 from encore.llm.labelled import area_under_curve
@@ -80,7 +80,8 @@ def test_held_out_quality_is_ranked_right(spark, sf001):
     assert area_under_curve(np.array([r[0] for r in rows]), np.array([r[1] for r in rows])) > 0.9
 
 
-def test_unseen_toxic_texts_are_ranked_right():
+@pytest.mark.parametrize("header", ["", "Home News Sport Weather Travel Culture Science Contact Imprint Search\n"])
+def test_unseen_toxic_texts_are_ranked_right(header):
     rng = random.Random(8)  # made-up words stand for insults
     plain = ["".join(rng.choices("aeioulnrst", k=7)) for _ in range(300)]
     insults = ["gorblax", "vimpfuz", "kwodjyb"]
@@ -89,7 +90,7 @@ def test_unseen_toxic_texts_are_ranked_right():
         words = rng.choices(plain, k=rng.randrange(20, 200))
         if i % 4 == 0:
             words[rng.randrange(len(words))] = rng.choice(insults)
-        rows.append((" ".join(words), int(i % 4 == 0)))
+        rows.append((header + " ".join(words), int(i % 4 == 0)))
     rng.shuffle(rows)
     model = fit(rows[:1_200])
     scores = model.scores([text.encode() for text, _ in rows[1_200:]] + [b""])
@@ -97,6 +98,13 @@ def test_unseen_toxic_texts_are_ranked_right():
     assert 0 <= scores[-1] < 0.7
 
 
+def test_near_copies_count_as_one_text():
+    rng = random.Random(3)
+    bodies = [[f"w{rng.randrange(5_000)}" for _ in range(200)] for _ in range(5)]
+    copies = [" ".join([*words[:at], "changed", *words[at + 1 :]]).encode() for at in range(0, 200, 20) for words in bodies]
+    assert different_texts([*copies, b"", b" "]) == [*copies[:5], b""]
+
+
 def test_pieces_equal_the_tokenizer_and_decode(spark):
     model = read_model()
     texts = ["", " ", "  a\t\n b ", "é①😀 x", "don't  stop!!!!", "a" * 40, "Über 3,5 km\r\n한국어 テスト"]
