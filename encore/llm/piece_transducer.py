@@ -35,13 +35,50 @@ from encore.llm.storage import documents
 MARK = "▁"
 REMEMBERED = 200_000
 UNMERGED = math.inf
+# Fields and values of the vocabulary file's format.
+TRAINER_SPEC, MODEL_TYPE = 2, 3
+UNIGRAM, MERGES = 1, 2
 _SEGMENT = re.compile(f"{MARK}*[^{MARK}\n\r\t]+|{MARK}+|[\n\r\t]")
 
 
+def _last_field(message: bytes, number: int, default: bytes | int) -> bytes | int:
+    """The last value of a field in a serialized protocol buffer message."""
+    at, found = 0, default
+
+    def varint() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            value |= (byte & 127) << shift
+            at, shift = at + 1, shift + 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        tag = varint()
+        if tag & 7 == 0:
+            value: bytes | int = varint()
+        else:
+            size = {1: 8, 5: 4}.get(tag & 7) or varint()
+            value, at = message[at : at + size], at + size
+        if tag >> 3 == number:
+            found = value
+    return found
+
+
+def is_merge_based(model: bytes) -> bool:
+    """Whether a serialized vocabulary was trained by merging pairs."""
+    training = _last_field(model, TRAINER_SPEC, b"")
+    return _last_field(training, MODEL_TYPE, UNIGRAM) == MERGES
+
+
 class PieceTransducer:
-    """Encoder and decoder for one vocabulary, from its serialized model."""
+    """Encoder and decoder for one merge-based vocabulary, from its serialized model."""
 
     def __init__(self, model: bytes):
+        if not is_merge_based(model):
+            raise ValueError("only merge-based vocabularies are supported")
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
         if source.Normalize("ﬁ a ") != f"{MARK}ﬁ{MARK}a{MARK}":
             raise ValueError("only vocabularies with the identity normaliser are supported")

@@ -1,6 +1,7 @@
 """Deduplication, decontamination, classifiers, chat and tokens on small made-up rows."""
 
 import hashlib
+import io
 import random
 
 import numpy as np
@@ -116,6 +117,28 @@ def test_pieces_equal_the_tokenizer_and_decode(spark):
     assert all(r.decoded_equal and r.n_tokens == len(r.token_ids) for r in rows)
 
 
+@pytest.mark.parametrize("kind", ["unigram", "char", "bpe"])
+def test_only_merge_based_vocabularies_are_accepted(kind):
+    rng, model = random.Random(4), io.BytesIO()
+    lines = [" ".join("".join(rng.choices("abcde", k=4)) for _ in range(9)) for _ in range(200)]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(lines),
+        model_writer=model,
+        model_type=kind,
+        vocab_size=40,
+        hard_vocab_limit=False,
+        normalization_rule_name="identity",
+        remove_extra_whitespaces=False,
+        minloglevel=2,
+    )
+    if kind == "bpe":
+        known = sentencepiece.SentencePieceProcessor(model_proto=model.getvalue())
+        assert PieceTransducer(model.getvalue()).encode(lines[0]).tolist() == known.encode(lines[0])
+    else:
+        with pytest.raises(ValueError, match="merge-based"):
+            PieceTransducer(model.getvalue())
+
+
 def test_preferences_share_their_common_turns(spark):
     # Made-up chat turns.
     ask, good, bad = ("user", "Name a colour"), ("assistant", "Blue"), ("assistant", "Seven")
