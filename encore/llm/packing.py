@@ -10,8 +10,8 @@ common, meets in one place.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from functools import lru_cache
 from itertools import accumulate
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,56 +30,37 @@ from encore.llm.storage import documents, stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-CACHED_WORDS = 400_000
-CACHED_CHARS = 48
-# The characters that Unicode calls white space.
-SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Splits text into contractions, words, numbers, other signs and white space, as byte-level vocabularies do.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """A byte-level tokenizer that remembers the ids of words.
+def _byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary.
 
-    Its split pattern never joins a white-space character to what stands before it. So a
-    text's ids are those of its words, each with the white space in front, one after
-    the other, and a frequent word is encoded once.
+    Printable Latin-1 characters stand for themselves, the other bytes for the characters from 256 on.
     """
-
-    def __init__(self, definition: bytes):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.known: dict[str, bytes] = {}
-        # A special token's text may hold or touch white space; texts with one are encoded whole.
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text`` as unsigned 32-bit integers."""
-        if any(token in text for token in self.special):
-            return np.frombuffer(self._encode([text])[0], "<u4")
-        words, known = _WORD.findall(text), self.known
-        new = list({w for w in words if w not in known})
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            known.update(zip(part, self._encode(part)))
-        ids = np.frombuffer(b"".join([known[w] for w in words]), "<u4")
-        for word in new:
-            if len(word) > CACHED_CHARS:
-                del known[word]
-        return ids
+    printable = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 @lru_cache(1)
-def _tokenizer(definition: bytes) -> WordTokenizer:
-    return WordTokenizer(definition)
+def byte_level_encoder(definition: bytes) -> tiktoken.Encoding:
+    """An encoder that gives the ids of a byte-level tokenizer definition, several times as fast.
+
+    It merges the pair with the smallest id first, so a definition is refused unless its
+    ids follow the order of its merges, and unless it splits texts in the usual way.
+    """
+    parts = json.loads(definition)
+    model, split = parts["model"], parts["pre_tokenizer"] or {}
+    ids = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    usual = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+    if not usual or parts["normalizer"] or ids != sorted(ids):
+        raise ValueError("only byte-level vocabularies in merge order, without a normaliser, are supported")
+    special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+    alphabet = _byte_alphabet()
+    ranks = {bytes(alphabet[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def read_tokenizer(path: str | None = None) -> bytes:
@@ -104,13 +86,14 @@ def token_pieces(
     """
 
     def cut(batches):
-        encoder = _tokenizer(tokenizer)
+        encoder = byte_level_encoder(tokenizer)
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):  # a few texts at a time bound the memory
                 rows, kept = [], []
                 for doc, text in zip(*(batch.slice(at, 500)[c] for c in ("doc_id", "text"))):
-                    ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
+                    ids = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                    ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
                     begin, piece = 0, 0
                     while begin < len(ids):
                         end = len(ids) - (len(ids) - begin - 1) // capacity * capacity

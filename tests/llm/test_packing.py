@@ -82,13 +82,14 @@ def plain():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def test_remembered_words_give_the_tokenizers_ids(plain):
+def test_the_fast_encoder_gives_the_tokenizers_ids(plain):
     rng = random.Random(8)
     odd = "ab1 .'\n\t\r\x1c\x1f\x85\xa0 ​﻿日é🙂-s"
     made_up = ["".join(rng.choices(odd, k=rng.randint(1, 40))) for _ in range(3_000)]
-    words = packing.WordTokenizer(packing.read_tokenizer())
+    encoder = packing.byte_level_encoder(packing.read_tokenizer())
     for text in [t or "" for t in TEXTS] + made_up:
-        assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        ids = encoder.encode_to_numpy(text, allowed_special="all").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_pieces_lie_gapless_and_give_back_the_documents(spark, plain):
