@@ -28,8 +28,9 @@ from encore.operators import commands as cmd
 from encore.plans.catalog import published
 from encore.session import run_dir
 from encore.sources.tables import read_table
-from encore.sources.versions import new_version, publish
+from encore.sources.versions import new_version, publish, read_published
 
+SIGN_IN_TABLES = ("user_sessions", "accounts")
 PROFILE_COLUMNS = (
     "id", "name", "email", "email_verified", "phone_number", "phone_number_verified", "created_at", "updated_at",
 )
@@ -201,9 +202,9 @@ def unsave_schedules(spark: SparkSession, tables_dir: str, out_root: str | None
 
 
 def erase_accounts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
-    """Erase accounts on request: tombstone users, purge their saves and sessions.
+    """Erase accounts on request: tombstone users, purge their saves, sessions and sign-in accounts.
 
-    The three new tables are published together; user rows are kept.
+    The four new tables are published together; user rows are kept.
     """
     root = (out_root or run_dir(spark, "erase_accounts")).rstrip("/")
     decided = _write_decisions(spark, root, _decided(spark, tables_dir, (cmd.ERASE,)))
@@ -214,26 +215,32 @@ def erase_accounts(spark: SparkSession, tables_dir: str, out_root: str | None =
         new_version(),
         {
             "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
-            "user_schedules": cmd.purge_saves(read_table(spark, tables_dir, "user_schedules"), erased),
-            "user_sessions": cmd.purge_sessions(read_table(spark, tables_dir, "user_sessions"), erased),
+            **{t: cmd.purge_rows(read_table(spark, tables_dir, t), erased) for t in ("user_schedules", *SIGN_IN_TABLES)},
         },
     )
     return decided.select("command_id", "user_id", "outcome")
 
 
 def apply_commands(
-    spark: SparkSession, tables_dir: str, root: str, version: str, commands: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    root: str,
+    version: str,
+    commands: DataFrame | None = None,
+    after: str | None = None,
 ) -> dict[str, str]:
     """Fold commands in ``(ts, command_id)`` order into new user tables under ``root``.
 
-    Writes the outcome of every command and new versions of user_schedules,
-    app_users and user_sessions, published together; the input tables are
-    only read.
+    Starts from the tables published as version ``after``, or from the given ones. Writes
+    the outcome of every command and new versions of user_schedules, app_users,
+    user_sessions and accounts, published together; earlier versions are only read.
     """
+
+    def before(table: str) -> DataFrame:
+        return read_table(spark, tables_dir, table) if after is None else read_published(spark, root, table, after)
+
     commands = command_log(spark, tables_dir) if commands is None else cmd.distinct_commands(commands)
-    resolved = cmd.resolve_commands(
-        commands, read_table(spark, tables_dir, "user_sessions"), read_table(spark, tables_dir, "app_users")
-    )
+    resolved = cmd.resolve_commands(commands, before("user_sessions"), before("app_users"))
     ids = published(read_table(spark, tables_dir, "schedules")).select("id")
     outcomes_path = f"{root}/outcomes/v={version}"
     cmd.decide(resolved, ids).write.mode("errorifexists").parquet(outcomes_path)
@@ -244,9 +251,9 @@ def apply_commands(
         root,
         version,
         {
-            "user_schedules": cmd.fold_saves(read_table(spark, tables_dir, "user_schedules"), decided),
-            "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
-            "user_sessions": cmd.purge_sessions(read_table(spark, tables_dir, "user_sessions"), erased),
+            "user_schedules": cmd.fold_saves(before("user_schedules"), decided),
+            "app_users": cmd.tombstone(before("app_users"), erased),
+            **{table: cmd.purge_rows(before(table), erased) for table in SIGN_IN_TABLES},
         },
     ) | {"outcomes": outcomes_path}
 
@@ -258,6 +265,34 @@ def apply_user_commands(spark: SparkSession, tables_dir: str, out_root: str | No
     return spark.read.parquet(paths["user_schedules"])
 
 
+def apply_monthly_commands(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply the command log one UTC month at a time, each month on the tables the last one published.
+
+    This is how the log is applied in operation, when a month's commands arrive after the
+    earlier ones were folded in. The first month starts from the given tables, in a rerun too.
+    Returns one row per month: its commands, and how many saves, sessions and erased users
+    the published tables hold after it.
+    """
+    root = (out_root or run_dir(spark, "apply_monthly_commands")).rstrip("/")
+    commands = read_table(spark, tables_dir, "commands")
+    month = F.trunc("ts", "month")
+    rows, version = [], None
+    for (first_day,) in sorted(commands.select(month).distinct().collect()):
+        after, version = version, new_version()
+        paths = apply_commands(spark, tables_dir, root, version, commands.where(month == F.lit(first_day)), after)
+        state = {name: spark.read.parquet(path) for name, path in paths.items()}
+        rows.append(
+            (
+                first_day,
+                state["outcomes"].count(),
+                state["user_schedules"].count(),
+                state["user_sessions"].count(),
+                state["app_users"].where(is_tombstoned("email")).count(),
+            )
+        )
+    return spark.createDataFrame(rows, "month date, commands bigint, saves bigint, sessions bigint, erased bigint")
+
+
 def command_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commands per UTC day, action and outcome, as the ordered fold decides them."""
     decided = _decided(spark, tables_dir, None)

@@ -51,6 +51,25 @@ DDL = {
         "user_agent string, user_id string, " + AUDIT_NTZ
     ),
     "user_schedules": "user_id string, schedule_id string, created_at timestamp",
+    "accounts": (
+        "id string, account_id string, provider_id string, user_id string, access_token string, "
+        "refresh_token string, id_token string, access_token_expires_at timestamp_ntz, "
+        "refresh_token_expires_at timestamp_ntz, scope string, password string, " + AUDIT_NTZ
+    ),
+    "taxonomy": (
+        "id string, kind string, slug string, name string, parent_id string, position int, "
+        "is_published boolean, raw_content string, " + AUDIT
+    ),
+    "catalog_links": (
+        "owner_id string, other_id string, kind string, relation_type string, point_order int, "
+        "latitude double, longitude double"
+    ),
+    "feed_items": (
+        "id bigint, published_at timestamp, type string, title string, body string, link string, "
+        "link_label string, image_url string, video_url string, visibility string, is_sticky boolean, "
+        "raw_content string, " + AUDIT + ", translations array<struct<id: string, locale: string, "
+        "title: string, body: string, link_label: string, created_at: timestamp, updated_at: timestamp>>"
+    ),
     "commands": (
         "command_id bigint, ts timestamp, session_token string, session_email string, "
         "session_email_verified boolean, action string, path_param string, body string"
@@ -76,6 +95,33 @@ class ForeignKey:
     parent_column: str = "id"
 
 
+@dataclass(frozen=True)
+class LinkKey:
+    """What one end of a kind of ``catalog_links`` row refers to; deleting that row deletes the link."""
+
+    kind: str
+    column: str
+    parent: str
+
+
+LINK_KEYS: tuple[LinkKey, ...] = (
+    LinkKey("artist_genre", "owner_id", "artists"),
+    LinkKey("artist_genre", "other_id", "taxonomy"),
+    LinkKey("artist_category", "owner_id", "artists"),
+    LinkKey("artist_category", "other_id", "taxonomy"),
+    LinkKey("schedule_category", "owner_id", "schedules"),
+    LinkKey("schedule_category", "other_id", "taxonomy"),
+    LinkKey("venue_artist", "owner_id", "venues"),
+    LinkKey("venue_artist", "other_id", "artists"),
+    LinkKey("venue_child", "owner_id", "venues"),
+    LinkKey("venue_child", "other_id", "venues"),
+    LinkKey("venue_point", "owner_id", "venues"),
+)
+
+# References that a deleted parent clears instead of taking the row with it.
+CLEARED_ON_DELETE: tuple[ForeignKey, ...] = (ForeignKey("taxonomy", "parent_id", "taxonomy"),)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Keys and required columns of a table, as declared by the catalog DDL."""
@@ -149,6 +195,15 @@ TABLES: dict[str, TableSpec] = {
         (("user_id", "schedule_id"),),
         ("user_id", "schedule_id", "created_at"),
     ),
+    "taxonomy": TableSpec(
+        "taxonomy", ("id",), (("id",),), ("id", "kind", "slug", "name", "is_published", "created_at", "updated_at")
+    ),
+    "catalog_links": TableSpec(
+        "catalog_links",
+        ("kind", "owner_id", "other_id", "relation_type"),
+        (),
+        ("kind", "owner_id", "other_id"),
+    ),
 }
 
 FOREIGN_KEYS: tuple[ForeignKey, ...] = (

@@ -69,7 +69,7 @@ def current_state(spark: SparkSession, tables_dir: str, root: str) -> dict[str,
     return {
         "user_schedules": saves.join(last, "user_id", "left_anti").unionByName(newest.select(*saves.columns)),
         "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
-        "user_sessions": cmd.purge_sessions(read_table(spark, tables_dir, "user_sessions"), erased),
+        "user_sessions": cmd.purge_rows(read_table(spark, tables_dir, "user_sessions"), erased),
     }
 
 
