@@ -18,24 +18,19 @@ over those keys instead of a sequential loop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from encore.functions.contacts import TOMBSTONE_NAME, is_tombstoned, tombstone_email
 from encore.functions.json_body import INVALID_BODY, INVALID_JSON, body_state, string_field
 from encore.functions.text import blank_to_null
-from encore.operators.sessions import attach_session_user
+from encore.operators.sessions import attach_session_user, own_key
 
 SAVE, UNSAVE, ERASE = "save", "unsave", "erase"
 SCHEDULE_KEY = "scheduleId"
 
 
-def _own_key(column: str) -> Column:
-    """A join key in which rows without a value don't meet in one task: each gets one of its own, held by no table."""
-    return F.coalesce(F.col(column), F.concat(F.lit("\0"), F.col("command_id").cast("string")))
-
-
 def distinct_commands(commands: DataFrame) -> DataFrame:
     """One row per ``command_id`` (repeated deliveries are identical rows)."""
     return commands.dropDuplicates(["command_id"])
@@ -61,7 +56,7 @@ def resolve_commands(commands: DataFrame, sessions: DataFrame, users: DataFrame)
         F.col("email_verified").alias("_user_verified"),
         is_tombstoned("email").alias("_user_tombstoned"),
     )
-    out = parsed.join(stored, _own_key("user_id") == stored["_uid"], "left").drop("_uid")
+    out = parsed.join(stored, own_key("user_id", "command_id") == stored["_uid"], "left").drop("_uid")
     return out.fillna(False, subset=["_user_exists", "_user_verified", "_user_tombstoned"])
 
 
@@ -87,14 +82,14 @@ def decide(resolved: DataFrame, published_ids: DataFrame) -> DataFrame:
     outcome names a target (saved, not_found, removed).
     """
     cuts = first_erase(resolved)
-    with_cut = resolved.join(cuts, _own_key("user_id") == cuts["_cut_user"], "left").drop("_cut_user")
+    with_cut = resolved.join(cuts, own_key("user_id", "command_id") == cuts["_cut_user"], "left").drop("_cut_user")
     after_cut = F.col("_cut").isNotNull() & (F.struct(*_order()) > F.col("_cut"))
     user = F.when(~after_cut, F.col("user_id"))
 
     targets = published_ids.select(F.col("id").alias("_target"), F.lit(True).alias("_published")).dropDuplicates(
         ["_target"]
     )
-    with_target = with_cut.join(targets, _own_key("schedule_id") == targets["_target"], "left").drop("_target")
+    with_target = with_cut.join(targets, own_key("schedule_id", "command_id") == targets["_target"], "left").drop("_target")
 
     action = F.col("action")
     verified = (

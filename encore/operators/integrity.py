@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from encore.sources.schemas import FOREIGN_KEYS, TABLES, ForeignKey, TableSpec
+from encore.sources.schemas import FOREIGN_KEYS, LINK_KEYS, TABLES, ForeignKey, TableSpec
 
 KEY_SEPARATOR = "|"
 
 
 def row_key(spec: TableSpec) -> F.Column:
     """The primary key as text, parts joined by ``|``."""
-    return F.concat_ws(KEY_SEPARATOR, *[F.col(c).cast("string") for c in spec.primary_key])
+    parts = [F.col(c).cast("string") for c in spec.primary_key]
+    return F.concat_ws(
+        KEY_SEPARATOR,
+        *[F.coalesce(part, F.lit("")) if c in spec.blank_parts else part for c, part in zip(spec.primary_key, parts)],
+    )
 
 
 def row_problems(df: DataFrame, spec: TableSpec) -> F.Column:
@@ -81,6 +85,18 @@ def orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
     ).distinct()
 
 
+def links_to(links: DataFrame, parent: str, gone: DataFrame) -> DataFrame:
+    """The ``catalog_links`` rows with an end among the removed ids ``gone`` (first column) of a parent table."""
+    ids = gone.select(F.col(gone.columns[0]).alias("_gone")).distinct()
+    out = None
+    for column in ("owner_id", "other_id"):
+        kinds = [key.kind for key in LINK_KEYS if key.parent == parent and key.column == column]
+        if kinds:
+            hit = links.where(F.col("kind").isin(kinds)).join(ids, F.col(column) == F.col("_gone"), "left_semi")
+            out = hit if out is None else out.unionByName(hit)
+    return out.distinct()
+
+
 def rejected_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Rows with a constraint problem or a primary key held by several rows, with ``reason``."""
     copies = F.count(F.lit(1)).over(Window.partitionBy(*spec.primary_key))

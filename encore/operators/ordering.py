@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 _LOW_BITS = (1 << 33) - 1
 
 
-def global_position(df: DataFrame, order_by: list[str], name: str = "position") -> DataFrame:
+def global_position(df: DataFrame, order_by: list[str | Column], name: str = "position") -> DataFrame:
     """Add a 1-based position in ``order_by`` order without funnelling rows into one task.
 
     Rows are range-partitioned and sorted on the order (so hot values spread

@@ -8,10 +8,18 @@ anonymous requests never meet in one join task under a null key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def own_key(column: str, row_id: str) -> Column:
+    """``column`` as a join key; rows without a value get one of their own, which no table holds.
+
+    So the many rows without a token, user or target don't meet in one task.
+    """
+    return F.coalesce(F.col(column), F.concat(F.lit("\0"), F.col(row_id).cast("string")))
+
+
 def sessions_by_token(sessions: DataFrame) -> DataFrame:
     """One row per token: ``_token``, ``_expires`` (instant) and ``_session_user``.
 

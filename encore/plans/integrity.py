@@ -14,12 +14,13 @@ from encore.operators.integrity import (
     constraint_violations,
     duplicate_keys,
     foreign_keys_of,
+    links_to,
     orphans,
     rejected_rows,
     row_key,
 )
 from encore.session import run_dir
-from encore.sources.schemas import CATALOG_TABLES, TABLES, USER_TABLES, schema
+from encore.sources.schemas import CATALOG_TABLES, CLEARED_ON_DELETE, TABLES, USER_TABLES, schema
 from encore.sources.tables import read_table, read_tables
 from encore.sources.versions import new_version, publish
 
@@ -65,7 +66,7 @@ def _publish_cascade(
     spark: SparkSession, root: str, tables: dict[str, DataFrame], removed: dict[str, DataFrame]
 ) -> DataFrame:
     """Write the removed rows, then the kept tables, published together."""
-    report = _union([_removed(t, r) for t, r in removed.items()])
+    report = _union([_removed(t, r) for t, r in removed.items()]).distinct()
     report.write.mode("errorifexists").parquet(f"{root}/removed")
     gone = spark.read.parquet(f"{root}/removed")
     kept = {}
@@ -79,12 +80,15 @@ def _publish_cascade(
 def cascade_delete_venues(spark: SparkSession, tables_dir: str, ids=None, out_root: str | None = None) -> DataFrame:
     """Delete venues with everything that depends on them; return the removed rows.
 
-    Removed: the venues, their translations, their sets, and the sets'
-    translations, line-up links and saves. Without ``ids`` the unpublished
-    venues are deleted.
+    Removed: the venues, their translations, their sets, the sets' translations,
+    line-up links and saves, and the catalog links of both. Without ``ids`` the
+    unpublished venues are deleted.
     """
     root = (out_root or run_dir(spark, "cascade_delete_venues")).rstrip("/")
-    names = ("venues", "venue_translations", "schedules", "schedule_translations", "schedule_artists", "user_schedules")
+    names = (
+        "venues", "venue_translations", "schedules", "schedule_translations", "schedule_artists", "user_schedules",
+        "catalog_links",
+    )
     t = read_tables(spark, tables_dir, *names)
     requested = t["venues"].where(~F.col("is_published")).select("id") if ids is None else _ids_frame(spark, ids)
     venues = t["venues"].join(requested, "id", "left_semi")
@@ -99,10 +103,49 @@ def cascade_delete_venues(spark: SparkSession, tables_dir: str, ids=None, out_ro
         "schedule_translations": t["schedule_translations"].join(gone_sets, F.col("schedule_id") == F.col("_sid"), "left_semi"),
         "schedule_artists": t["schedule_artists"].join(gone_sets, F.col("schedule_id") == F.col("_sid"), "left_semi"),
         "user_schedules": t["user_schedules"].join(gone_sets, F.col("schedule_id") == F.col("_sid"), "left_semi"),
+        "catalog_links": links_to(t["catalog_links"], "venues", gone_venues)
+        .unionByName(links_to(t["catalog_links"], "schedules", gone_sets))
+        .distinct(),
     }
     return _publish_cascade(spark, root, t, removed)
 
 
+def delete_taxonomy(spark: SparkSession, tables_dir: str, ids=None, out_root: str | None = None) -> DataFrame:
+    """Delete genres and categories; return the affected rows and what happened to them.
+
+    Their links go with them. Their children stay and become roots: the parent
+    reference is cleared, all else is kept. Without ``ids`` the unpublished ones are deleted.
+    """
+    root = (out_root or run_dir(spark, "delete_taxonomy")).rstrip("/")
+    taxonomy, links = (read_table(spark, tables_dir, t) for t in ("taxonomy", "catalog_links"))
+    requested = taxonomy.where(~F.col("is_published")).select("id") if ids is None else _ids_frame(spark, ids)
+    gone = taxonomy.join(requested, "id", "left_semi").select("id").distinct()
+    cut = links_to(links, "taxonomy", gone)
+    rest = taxonomy.join(gone, "id", "left_anti").select(taxonomy.columns)
+    (reference,) = (fk for fk in CLEARED_ON_DELETE if fk.child == "taxonomy")
+    parents = gone.select(F.col("id").alias("_parent"), F.lit(True).alias("_cleared"))
+    marked = rest.join(parents, F.col(reference.column) == F.col("_parent"), "left")
+    link_key = F.concat_ws("|", "kind", "owner_id", "other_id")
+    report = _union([
+        gone.select(F.lit("taxonomy").alias("table_name"), F.col("id").alias("row_key"), F.lit("deleted").alias("change")),
+        cut.select(F.lit("catalog_links").alias("table_name"), link_key.alias("row_key"), F.lit("deleted").alias("change")),
+        marked.where("_cleared").select(
+            F.lit("taxonomy").alias("table_name"), F.col("id").alias("row_key"), F.lit("parent_cleared").alias("change")
+        ),
+    ]).distinct()
+    version = new_version()
+    path = f"{root}/affected/v={version}"
+    report.write.mode("errorifexists").parquet(path)
+    affected = spark.read.parquet(path)
+    cut_keys = affected.where("table_name = 'catalog_links'").select(F.col("row_key").alias("_key"))
+    cleared = F.when(F.col("_cleared").isNull(), F.col(reference.column)).alias(reference.column)
+    publish(spark, root, version, {
+        "taxonomy": marked.select(*[cleared if c == reference.column else c for c in taxonomy.columns]),
+        "catalog_links": links.join(cut_keys, link_key == F.col("_key"), "left_anti"),
+    })
+    return affected
+
+
 def cascade_delete_artists(spark: SparkSession, tables_dir: str, ids=None, out_root: str | None = None) -> DataFrame:
     """Delete artists with their translations and line-up links; return the removed rows.
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from encore.functions.web import client_ip, resolve_locale, route_template, url_host, url_path, url_problem, web_origin
 from encore.operators.sessions import attach_session_user
@@ -106,6 +107,43 @@ def trusted_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SAVE_PATH = "/api/users/me/schedules"
+
+
+def client_visits(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """The log as visits: a client's requests with at most ``gap_minutes`` between neighbours.
+
+    Requests are first joined into visits within each hour, so a crawler's many requests
+    are spread over the hours; the few pieces per hour and client are then joined across them.
+    """
+    gap = gap_minutes * 60_000_000
+    log = with_client_ip(distinct_requests(read_table(spark, tables_dir, "request_log"))).where("client_ip is not null")
+    at = F.struct("ts", "request_id")
+    saves = (F.col("method") == "POST") & (F.col("path") == SAVE_PATH)
+    requests = log.withColumn("path", url_path("url")).select(
+        "client_ip", F.date_trunc("hour", "ts").alias("hour"), F.col("ts").alias("start"), F.col("ts").alias("end"),
+        F.lit(1).cast("long").alias("requests"), F.when(saves, 1).otherwise(0).cast("long").alias("saves"),
+        F.struct(at.alias("at"), "path").alias("first"), F.struct(at.alias("at"), "path").alias("last"),
+    )
+
+    def joined(pieces: DataFrame, within: list[str]) -> DataFrame:
+        """Pieces of equal ``within``, which don't overlap, joined where the gap between them is short."""
+        in_time = Window.partitionBy(*within).orderBy("first.at")
+        pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(in_time))
+        opens = F.when(pause <= gap, 0).otherwise(1)
+        numbered = pieces.withColumn("opens", opens).withColumn("visit", F.sum("opens").over(in_time))
+        return numbered.groupBy(*within, "visit").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.sum("requests").alias("requests"),
+            F.sum("saves").alias("saves"), F.min_by("first", "first.at").alias("first"), F.max_by("last", "last.at").alias("last"),
+        )
+
+    visits = joined(joined(requests, ["client_ip", "hour"]).drop("visit"), ["client_ip"])
+    return visits.select(
+        "client_ip", F.col("start").alias("visit_start"), F.col("end").alias("visit_end"), "requests",
+        F.col("first.path").alias("first_path"), F.col("last.path").alias("last_path"), "saves",
+    )
+
+
 def request_session_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The signed-in user behind every request, or unauthorised."""
     log = distinct_requests(read_table(spark, tables_dir, "request_log")).select("request_id", "ts", "session_token")

@@ -25,6 +25,7 @@ from encore.functions.contacts import (
 )
 from encore.functions.text import escape_html
 from encore.operators import commands as cmd
+from encore.operators.sessions import own_key
 from encore.plans.catalog import published
 from encore.session import run_dir
 from encore.sources.tables import read_table
@@ -201,6 +202,15 @@ def unsave_schedules(spark: SparkSession, tables_dir: str, out_root: str | None
     return decided.select("command_id", "user_id", "schedule_id", "outcome")
 
 
+def tables_after_erasure(spark: SparkSession, tables_dir: str, decided: DataFrame) -> dict[str, DataFrame]:
+    """The four user tables once the decided erasures are carried out."""
+    erased = cmd.erased_users(decided)
+    return {
+        "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
+        **{t: cmd.purge_rows(read_table(spark, tables_dir, t), erased) for t in ("user_schedules", *SIGN_IN_TABLES)},
+    }
+
+
 def erase_accounts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Erase accounts on request: tombstone users, purge their saves, sessions and sign-in accounts.
 
@@ -208,16 +218,7 @@ def erase_accounts(spark: SparkSession, tables_dir: str, out_root: str | None =
     """
     root = (out_root or run_dir(spark, "erase_accounts")).rstrip("/")
     decided = _write_decisions(spark, root, _decided(spark, tables_dir, (cmd.ERASE,)))
-    erased = cmd.erased_users(decided)
-    publish(
-        spark,
-        root,
-        new_version(),
-        {
-            "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
-            **{t: cmd.purge_rows(read_table(spark, tables_dir, t), erased) for t in ("user_schedules", *SIGN_IN_TABLES)},
-        },
-    )
+    publish(spark, root, new_version(), tables_after_erasure(spark, tables_dir, decided))
     return decided.select("command_id", "user_id", "outcome")
 
 
@@ -293,6 +294,91 @@ def apply_monthly_commands(spark: SparkSession, tables_dir: str, out_root: str |
     return spark.createDataFrame(rows, "month date, commands bigint, saves bigint, sessions bigint, erased bigint")
 
 
+IDENTIFYING = {
+    "commands": ("session_token", "session_email", "session_email_verified"),
+    "request_log": ("session_token", "edge_ip", "forwarded_for", "user_agent"),
+}
+
+
+def erase_from_logs(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Carry erasures through to the logs: clear what identifies erased users in both.
+
+    A row is theirs if it bears a token of one of their sessions or, in the command log, their
+    e-mail address, both as stored before the erasure. The new logs are published together with the
+    user tables after the erasure. Returns how many values each changed row lost.
+    """
+    root = (out_root or run_dir(spark, "erase_from_logs")).rstrip("/")
+    decided = _write_decisions(spark, root, _decided(spark, tables_dir, (cmd.ERASE,)))
+    tables = tables_after_erasure(spark, tables_dir, decided)
+    gone = tables["app_users"].where(is_tombstoned("email")).select(F.col("id").alias("user_id"))
+    tokens = read_table(spark, tables_dir, "user_sessions").join(gone, "user_id", "left_semi").select(
+        F.col("token").alias("_token"), F.lit(True).alias("_by_token")
+    )
+    emails = read_table(spark, tables_dir, "app_users").join(gone, F.col("id") == F.col("user_id"), "left_semi").select(
+        F.col("email").alias("_email"), F.lit(True).alias("_by_email")
+    )
+    changed = []
+    for log, row_id in (("commands", "command_id"), ("request_log", "request_id")):
+        rows = read_table(spark, tables_dir, log)
+        marked = rows.join(
+            tokens.where("_token != ''").distinct(), own_key("session_token", row_id) == F.col("_token"), "left"
+        )
+        theirs = F.col("_by_token").isNotNull()
+        if "session_email" in rows.columns:
+            known = emails.where("_email != ''").distinct()
+            marked = marked.join(known, own_key("session_email", row_id) == F.col("_email"), "left")
+            theirs = theirs | F.col("_by_email").isNotNull()
+        held = sum(F.col(c).isNotNull().cast("int") for c in IDENTIFYING[log])
+        changed.append(
+            marked.where(theirs).select(F.lit(log).alias("log"), F.col(row_id).alias("row_id"), held.alias("cleared"))
+        )
+        tables[log] = marked.select(
+            *[F.when(~theirs, F.col(c)).alias(c) if c in IDENTIFYING[log] else c for c in rows.columns]
+        )
+    version = new_version()
+    publish(spark, root, version, tables)
+    path = f"{root}/cleared/v={version}"
+    changed[0].unionByName(changed[1]).distinct().write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def personal_data_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """What the user tables hold about each person, written as one JSON document per user.
+
+    Lists are in order of creation. Tokens and passwords are never read.
+    """
+    root = (out_root or run_dir(spark, "personal_data_export")).rstrip("/")
+    titles = read_table(spark, tables_dir, "schedules").select(F.col("id").alias("schedule_id"), "title")
+    saves = read_table(spark, tables_dir, "user_schedules").join(titles, "schedule_id", "left")
+    histories = {
+        "saved_sets": (saves, ("created_at", "schedule_id"), ("schedule_id", "title", "created_at")),
+        "sessions": (
+            read_table(spark, tables_dir, "user_sessions"), ("created_at", "id"),
+            ("created_at", "expires_at", "ip_address", "user_agent"),
+        ),
+        "accounts": (
+            read_table(spark, tables_dir, "accounts"), ("created_at", "id"),
+            ("provider_id", "account_id", "scope", "created_at"),
+        ),
+    }
+    out = read_table(spark, tables_dir, "app_users")
+    columns = list(out.columns)
+    for name, (rows, order, shown) in histories.items():
+        entry = F.struct(F.struct(*order).alias("order"), F.struct(*shown).alias("shown"))
+        of_user = rows.groupBy(F.col("user_id").alias("id")).agg(F.array_sort(F.collect_list(entry)).alias(name))
+        of_user = of_user.withColumn(name, F.transform(name, lambda e: e["shown"]))
+        out = out.join(of_user, "id", "left").withColumn(
+            name, F.coalesce(name, F.array().cast(of_user.schema[name].dataType))
+        )
+    version = new_version()
+    out.select(*columns, *histories).write.mode("errorifexists").parquet(f"{root}/people/v={version}")
+    people = spark.read.parquet(f"{root}/people/v={version}")
+    whole = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    people.write.mode("errorifexists").options(**whole).json(f"{root}/documents/v={version}")
+    return people
+
+
 def command_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Commands per UTC day, action and outcome, as the ordered fold decides them."""
     decided = _decided(spark, tables_dir, None)

@@ -131,6 +131,7 @@ class TableSpec:
     unique_keys: tuple[tuple[str, ...], ...] = ()
     required: tuple[str, ...] = ()
     enums: dict[str, tuple[str, ...]] = field(default_factory=dict)
+    blank_parts: tuple[str, ...] = ()  # primary key columns that may be null; as text they are empty
 
 
 SCHEDULE_TYPES = ("normal", "operating_hours", "special")
@@ -203,6 +204,7 @@ TABLES: dict[str, TableSpec] = {
         ("kind", "owner_id", "other_id", "relation_type"),
         (),
         ("kind", "owner_id", "other_id"),
+        blank_parts=("relation_type",),
     ),
 }
 

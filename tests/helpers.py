@@ -4,6 +4,8 @@ import os
 
 import duckdb
 
+from encore.sources.schemas import schema
+
 
 def normalise(value):
     if isinstance(value, dt.datetime):
@@ -12,6 +14,8 @@ def normalise(value):
         return value
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, dict):
+        value = tuple(value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     return value
@@ -35,3 +39,12 @@ def duckdb_rows(tables_dir, sql, columns=None):
 
 def spark_rows(df):
     return rows_of(df.collect())
+
+
+def write_tables(spark, folder, **tables):
+    """Small tables from rows as dictionaries; columns that a row doesn't name are null."""
+    for name, rows in tables.items():
+        declared = schema(name)
+        values = [tuple(row.get(c) for c in declared.names) for row in rows]
+        spark.createDataFrame(values, declared).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
