@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.codes import LOWER, texts
 from encore.llm.jaccard_groups import shingle_set
-from encore.llm.labelled import balanced_weights, fold, training_sample
+from encore.llm.labelled import Undecided, balanced_weights, fold, training_sample
 from encore.llm.storage import documents
 
 WINDOW = 256
@@ -161,15 +161,15 @@ class CompressionClassifier:
         return 1 / (1 + np.exp(-np.clip(self.features(batch) @ self.weights, -30, 30)))
 
 
-def fit(sample: list[tuple[str, int]]) -> CompressionClassifier:
+def fit(sample: list[tuple[str, int]]) -> CompressionClassifier | Undecided:
     """Dictionaries from one half of the sample, calibration on the other.
 
-    Needs texts of both labels in either half.
+    Unless either half has texts of both labels, nothing can be told apart, and every text scores 0.5.
     """
     rows = [(text.encode(), label) for text, label in sample]
     first, second = rows[::2], rows[1::2]
     if any(len({label for _, label in half}) < 2 for half in (first, second)):
-        raise ValueError("the labelled sample needs toxic and ordinary texts in both halves")
+        return Undecided()
     model = CompressionClassifier(
         *build_dictionaries([t for t, y in first if y], [t for t, y in first if not y])
     )
@@ -199,7 +199,10 @@ def score_texts(
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A toxicity score for every document; labels of the held-out fold are never read."""
+    """A toxicity score for every document; labels of the held-out fold are never read.
+
+    Without toxic and ordinary labels to learn from, every score is 0.5.
+    """
     docs = documents(spark, tables_dir, "doc_id", "text")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = fit(training_sample(docs, labels, "toxic", FOLDS, HELD_FOLD))

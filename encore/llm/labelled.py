@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +50,13 @@ def training_sample(
     return [(r.text, r.label) for r in rows.collect()]
 
 
+class Undecided:
+    """Stands in for a classifier that has no examples to learn from: every text scores 0.5."""
+
+    def scores(self, batch: Iterable[bytes]) -> np.ndarray:
+        return np.array([0.5 for _ in batch])
+
+
 def balanced_weights(labels: np.ndarray) -> np.ndarray:
     """Row weights under which both classes weigh the same in total."""
     labels = np.asarray(labels)

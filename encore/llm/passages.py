@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.codes import BYTE_CODES, span_codes, word_spans
 from encore.llm.compression import score_texts
-from encore.llm.labelled import balanced_weights, fold, training_sample
+from encore.llm.labelled import Undecided, balanced_weights, fold, training_sample
 from encore.llm.storage import documents
 
 PASSAGE_WORDS = 128
@@ -147,23 +147,26 @@ class AttentionClassifier:
         return np.array(out, float)
 
 
-def fit(sample: list[tuple[str, int]]) -> AttentionClassifier:
-    """A classifier trained on (text, label) pairs; needs both labels."""
+def fit(sample: list[tuple[str, int]]) -> AttentionClassifier | Undecided:
+    """A classifier trained on (text, label) pairs; without examples of both labels every text scores 0.5."""
     labels = np.array([label for _, label in sample])
     if len(set(labels.tolist())) < 2:
-        raise ValueError("the labelled sample needs texts of both labels")
+        return Undecided()
     model = AttentionClassifier()
     model.train([encode_passages(text.encode()) for text, _ in sample], labels)
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> AttentionClassifier:
+def fit_quality(docs: DataFrame, labels: DataFrame) -> AttentionClassifier | Undecided:
     """The quality classifier, trained without the held-out fold."""
     return fit(training_sample(docs, labels, "quality", FOLDS, HELD_FOLD))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A quality score for every document; labels of the held-out fold are never read."""
+    """A quality score for every document; labels of the held-out fold are never read.
+
+    Without good and bad labels to learn from, every score is 0.5.
+    """
     docs = documents(spark, tables_dir, "doc_id", "text")
     model = fit_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return score_texts(docs, model).select(

@@ -18,8 +18,16 @@ RATIO = 0.05
 MIN_PAGES = 5
 
 
+# White space at a line's ends, the carriage return of CRLF texts included.
+BLANKS = " \t\r\x0b\x0c\xa0\u3000"
+
+
+def _trimmed(line):
+    return F.trim(line, F.lit(BLANKS))
+
+
 def _line_key(line):
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def _length(array):
@@ -39,7 +47,7 @@ def boilerplate_lines(
     Lines on fewer than ``min_pages`` different pages and blank lines are never
     boilerplate. Rows without a site form one site.
     """
-    filled = F.filter(F.split(F.col(text_col), "\n"), lambda x: F.trim(x) != "")
+    filled = F.filter(F.split(F.col(text_col), "\n"), lambda x: _trimmed(x) != "")
     pages = docs.select(
         F.col(host_col).alias("host"),
         F.array_distinct(F.transform(filled, _line_key)).alias("lines"),
@@ -80,7 +88,7 @@ def drop_site_lines(
     )
     lines = F.split(F.col(text_col), "\n")
     kept = F.filter(
-        lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("__common"), _line_key(x))
+        lines, lambda x: (_trimmed(x) == "") | ~F.array_contains(F.col("__common"), _line_key(x))
     )
     joined = docs.join(common, F.col(host_col).eqNullSafe(F.col("__host")), "left")
     cut = joined.withColumn(
