@@ -3,13 +3,14 @@
 The snapshot is every published artist, venue and set as a localised document
 (the list documents without limit). ``json_documents`` serialises each to one
 JSON object with camelCase keys and a nested ``localized`` object.
-``content_export`` writes each dataset once to its backup key, derives the
-latest and dated aliases from that written copy, and writes the manifest last.
+``content_export`` writes each dataset to its backup keys, then to the latest and
+dated aliases, and the manifest last.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,17 +134,38 @@ def object_keys(prefix: str, dataset: str, backup_id: str, day: str) -> list[str
 
 
 def object_path(root: str, key: str, backup_id: str) -> str:
-    """Where an object key is written.
+    """The folder that holds an object's text.
 
-    Backup keys are new folders on every run. The latest and dated aliases
-    keep one version folder per run inside the key, so a rerun never deletes
-    or overwrites what an earlier run wrote; the manifest names the version.
+    Backup keys are new folders on every run. Below the latest and dated aliases each run
+    adds a version of its own, so nothing an earlier run wrote is deleted or
+    overwritten; ``read_object`` resolves a key to its newest version.
     """
     if "/backups/" in key:
         return f"{root}/{key}"
     return f"{root}/{key}/v={backup_id}"
 
 
+def read_object(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """The documents of an object key, one JSON text (``doc``) per row; the newest version of an alias."""
+    lines = spark.read.text(f"{root.rstrip('/')}/{key}")
+    if "v" in lines.columns:
+        newest = lines.agg(F.max(F.col("v").cast("string"))).first()[0]
+        lines = lines.where(F.col("v").cast("string") == newest)
+    documents = lines.where(~F.col("value").startswith(OPENING) & (F.col("value") != CLOSING))
+    return documents.select(F.regexp_replace("value", r",\z", "").alias("doc"))
+
+
+OPENING, CLOSING = '{"locales":', "]}"
+
+
+def _object_lines(docs: DataFrame, dataset: str, count: int, locales: list[str]) -> DataFrame:
+    """The lines of ``{"locales": [...], "<dataset>": [...]}`` with one document each, by position."""
+    opening = f'{OPENING}{json.dumps(locales, separators=(",", ":"))},"{dataset}":['
+    frame = docs.sparkSession.createDataFrame([(0, opening), (count + 1, CLOSING)], "position bigint, line string")
+    comma = F.when(F.col("position") < count, ",").otherwise("")
+    return docs.select("position", F.concat("doc", comma).alias("line")).unionByName(frame)
+
+
 def content_export(
     spark: SparkSession,
     tables_dir: str,
@@ -155,40 +177,38 @@ def content_export(
 ) -> DataFrame:
     """Export published artists, venues and sets as JSON and return the manifest rows.
 
-    Each object key is a folder of JSON Lines in position order, one document
-    per line. All three datasets are read from the same input tables. The
-    first backup key is written from the plan; the other three are copies of
-    that written text, so the documents are serialised once. The manifest
-    (keys, dataset, generation time, backup id, document count, locales) is
-    written last; readers should follow it rather than the aliases.
+    Each object is a folder of text files. Read in the order of their names, they are one
+    JSON object with the locales and the dataset's documents, one per line, in position
+    order. The documents are built once and stored; each of the four keys is
+    written from these rows in order. All three datasets are read from the same
+    input tables. The manifest (keys, dataset, generation time, backup id, document
+    count, locales) is written last; a backup without it is incomplete.
     """
     root = (out_root or run_dir(spark, "content_export")).rstrip("/")
     now = now or dt.datetime.now(dt.timezone.utc)
     generated_at, backup_id, day = stamp(now)
     p = export_prefix(prefix)
+    built = run_dir(spark, "export_documents")
     manifest = []
     for dataset in DATASETS:
-        docs = dataset_json(spark, tables_dir, dataset, locales, media_base)
-        keys = object_keys(p, dataset, backup_id, day)
-        first = f"{root}/{keys[0]}"
-        docs.orderBy("position").select("doc").write.mode("errorifexists").text(first)
-        written = spark.read.text(first)
-        paths = [first]
-        for key in keys[1:]:
-            target = object_path(root, key, backup_id)
-            written.write.mode("errorifexists").text(target)
-            paths.append(target)
-        count = written.count()
-        manifest += [(k, dataset, generated_at, backup_id, count, path) for k, path in zip(keys, paths)]
-    rows = spark.createDataFrame(
-        manifest,
-        "key string, dataset string, generated_at string, backup_id string, documents bigint, path string",
-    )
-    manifest_path = f"{root}/{p}/backups/{backup_id}/_manifest"
+        dataset_json(spark, tables_dir, dataset, locales, media_base).write.parquet(f"{built}/{dataset}")
+        docs = spark.read.parquet(f"{built}/{dataset}")
+        count = docs.count()
+        lines = _object_lines(docs, dataset, count, [BASE_LOCALE, *locales])
+        for key in object_keys(p, dataset, backup_id, day):
+            path = object_path(root, key, backup_id)
+            lines.orderBy("position").select("line").write.mode("errorifexists").text(path)
+            manifest.append((key, dataset, generated_at, backup_id, count, path))
+    rows = spark.createDataFrame(manifest, f"{MANIFEST}, path string")
+    path = manifest_path(root, p, backup_id)
     rows.withColumn("locales", F.array(*[F.lit(x) for x in (BASE_LOCALE, *locales)])).coalesce(1).write.mode(
         "errorifexists"
-    ).json(manifest_path)
-    return spark.read.json(
-        manifest_path,
-        schema="key string, dataset string, generated_at string, backup_id string, documents bigint",
-    )
+    ).json(path)
+    return spark.read.json(path, schema=MANIFEST)
+
+
+MANIFEST = "key string, dataset string, generated_at string, backup_id string, documents bigint"
+
+
+def manifest_path(root: str, prefix: str, backup_id: str) -> str:
+    return f"{root}/{prefix}/backups/{backup_id}/_manifest"
