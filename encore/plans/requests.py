@@ -1,21 +1,22 @@
 """Answering every logged catalog request in one job.
 
 The API log holds many artist searches and set-list requests. Instead of one
-query per request, each job parses the requests' parameters, computes every
-distinct answer once, and joins the answers back.
+query per request, each job parses the requests once, answers every distinct
+set of parameters once, and joins the answers, as arrays, back to the requests.
 
 * Artist search: a name matches ``q`` when it contains it ignoring case
-  (``%`` and ``_`` are wildcards). Names are indexed by their one- and
-  two-character substrings (lower-cased); a term joins the names holding the
-  first two characters of its first literal run, so the join is an equi-join
+  (``%`` and ``_`` are wildcards). Names are indexed by their substrings of one
+  to three characters (lower-cased); a term joins the names holding the first
+  three characters of its first literal run, so the join is an equi-join
   and the exact match is checked on the candidates only. The first 200 per
   term are kept with a per-term limit applied before the shuffle.
 * Set lists: sets are ranked within each filter group (all sets, a venue, an
   artist, or both) by day offsets plus their position within the day, so no
-  group is ranked in one task. A request's starting rank comes from the day
-  counts before its ``from`` plus the sets of that day before it; the request
-  then expands into its ``k`` rank slots and joins the ranked sets on
-  ``(group, rank)``.
+  group is ranked in one task. Ranks are cut into pages of 300, the longest
+  answer there is; any answer lies within two neighbouring pages of its group.
+
+Requests without any filter, the most common ones, are answered from one short
+list that travels with the tasks, so they need no join.
 
 Invalid requests (a limit out of range, a blank search term, an unparsable
 instant) get status ``invalid`` and no ids, as the API answers them with an
@@ -31,11 +32,14 @@ from pyspark.sql.window import Window
 from encore.functions.text import trim_ws
 from encore.functions.web import url_path
 from encore.operators.ordering import top_per_group
+from encore.operators.sessions import own_key
 from encore.plans.catalog import NAME_LIMIT, START_LIMIT, published
 from encore.plans.logs import distinct_requests
+from encore.session import run_dir
 from encore.sources.tables import read_table
 
-GRAM = 2
+GRAM = 3
+PAGE = START_LIMIT[1]
 
 
 def query_param(url: Column | str, name: str) -> Column:
@@ -61,29 +65,36 @@ def _requests(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     return log.where((F.col("method") == "GET") & (url_path("url") == path))
 
 
-def _answer(requests: DataFrame, hits: DataFrame, id_col: str, out: str) -> DataFrame:
-    """One row per request: its parameters, status and ordered ids."""
-    lists = hits.groupBy("request_id").agg(F.sort_array(F.collect_list(F.struct("rank", id_col))).alias("_l"))
-    joined = requests.join(lists, "request_id", "left")
-    ids = F.coalesce(F.transform("_l", lambda s: s[id_col]), F.array().cast("array<string>"))
-    return joined.withColumn(out, F.when(F.col("status") == "ok", ids)).drop("_l")
+def _parsed_once(requests: DataFrame, job: str) -> DataFrame:
+    """Write the parsed requests, which several steps read, so that each URL is taken apart once."""
+    path = run_dir(requests.sparkSession, job)
+    requests.write.parquet(path)
+    return requests.sparkSession.read.parquet(path)
+
+
+def _id_list(ids: list[str]) -> Column:
+    return F.array(*[F.lit(i) for i in ids]).cast("array<string>")
 
 
 # ----------------------------------------------------------------- artists
 
 
+def _substrings(text: Column, starts: Column, size: int) -> Column:
+    return F.transform(starts, lambda i: F.substring(text, i, F.lit(size)))
+
+
 def _grams(lower_text: Column) -> Column:
-    """All distinct 1- and 2-character substrings of a lower-cased text, plus ''."""
+    """All distinct substrings of a lower-cased text with at most ``GRAM`` characters, the empty one too."""
     n = F.length(lower_text)
-    ones = F.when(n >= 1, F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(lower_text, i, 1)))
-    twos = F.when(n >= 2, F.transform(F.sequence(F.lit(1), n - 1), lambda i: F.substring(lower_text, i, 2)))
-    return F.array_distinct(
-        F.concat(F.array(F.lit("")), F.coalesce(ones, F.array()), F.coalesce(twos, F.array()))
-    )
+    parts = [F.array(F.lit(""))]
+    for size in range(1, GRAM + 1):
+        starts = F.when(n >= size, F.sequence(F.lit(1), n - size + 1))
+        parts.append(F.coalesce(_substrings(lower_text, starts, size), F.array()))
+    return F.array_distinct(F.concat(*parts))
 
 
 def _term_key(term: Column) -> Column:
-    """First two characters of the term's first literal run, lower-cased ('' for wildcards only)."""
+    """First characters of the term's first literal run, lower-cased ('' for wildcards only)."""
     runs = F.array_compact(F.transform(F.split(F.lower(term), "[%_]"), lambda s: F.nullif(s, F.lit(""))))
     return F.coalesce(F.substring(F.try_element_at(runs, F.lit(1)), 1, GRAM), F.lit(""))
 
@@ -98,30 +109,23 @@ def answer_artist_search_requests(spark: SparkSession, tables_dir: str) -> DataF
         "request_id", "ts", term.alias("q"), k.alias("k"),
         F.when(k.isNull() | (raw_q.isNotNull() & (term == "")), F.lit("invalid")).otherwise("ok").alias("status"),
     )
-    ok = parsed.where(F.col("status") == "ok")
+    parsed = _parsed_once(parsed, "artist_searches")
     artists = published(read_table(spark, tables_dir, "artists")).select("id", "name")
     top = NAME_LIMIT[1]
+    first = _id_list([r.id for r in artists.orderBy("name", "id").limit(top).collect()])
 
-    # Requests without a term: the first names overall.
-    first = artists.orderBy("name", "id").limit(top)
-    first = first.withColumn("rank", F.row_number().over(Window.orderBy("name", "id")))
-    no_term = ok.where(F.col("q").isNull())
-    slots = no_term.select("request_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("rank"))
-    plain_hits = slots.join(first.select("rank", "id"), "rank")
-
-    # Requests with a term: candidates through the n-gram key, exact match, top per term.
-    terms = ok.where(F.col("q").isNotNull()).select("q").distinct().withColumn("gram", _term_key(F.col("q")))
+    # Candidates through the n-gram key, exact match, top per term.
+    terms = parsed.where((F.col("status") == "ok") & F.col("q").isNotNull()).select("q").distinct()
     indexed = artists.select("id", "name", F.explode(_grams(F.lower("name"))).alias("gram"))
     pattern = F.concat(F.lit("%"), F.replace(F.col("q"), F.lit("\\"), F.lit("\\\\")), F.lit("%"))
-    matched = terms.join(indexed, "gram").where(F.ilike(F.col("name"), pattern))
-    per_term = top_per_group(matched, ["q"], ["name", "id"], top)
-    term_slots = ok.where(F.col("q").isNotNull()).select(
-        "request_id", "q", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("rank")
+    matched = terms.withColumn("gram", _term_key(F.col("q"))).join(indexed, "gram").where(F.ilike(F.col("name"), pattern))
+    lists = top_per_group(matched, ["q"], ["name", "id"], top).groupBy(F.col("q").alias("_term")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "id"))).alias("_found")
     )
-    term_hits = term_slots.join(per_term.select("q", "rank", "id"), ["q", "rank"])
-
-    hits = plain_hits.select("request_id", "rank", "id").unionByName(term_hits.select("request_id", "rank", "id"))
-    return _answer(parsed, hits, "id", "artist_ids")
+    joined = parsed.join(lists, own_key("q", "request_id") == F.col("_term"), "left")
+    found = F.coalesce(F.transform("_found", lambda f: f["id"]), F.array().cast("array<string>"))
+    ids = F.slice(F.when(F.col("q").isNull(), first).otherwise(found), F.lit(1), F.col("k"))
+    return joined.select(*parsed.columns, F.when(F.col("status") == "ok", ids).alias("artist_ids"))
 
 
 # --------------------------------------------------------------- schedules
@@ -144,12 +148,8 @@ def _group_key(venue: Column, artist: Column) -> Column:
     )
 
 
-def ranked_groups(sets: DataFrame, links: DataFrame, kinds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sets ranked within each requested filter group, and per-group day offsets.
-
-    Returns ``(ranked, days)``: ranked has ``gkey, schedule_id, starts_at,
-    rank``; days has ``gkey, day, before`` (sets of the group on earlier days).
-    """
+def ranked_groups(sets: DataFrame, links: DataFrame, kinds: DataFrame) -> DataFrame:
+    """``gkey, schedule_id, starts_at, rank``: sets ranked from 1 within each requested filter group."""
     s = sets.select(F.col("id").alias("schedule_id"), "venue_id", "starts_at")
     lineup = links.select("schedule_id", "artist_id").distinct().join(s, "schedule_id")
     members = (
@@ -163,8 +163,23 @@ def ranked_groups(sets: DataFrame, links: DataFrame, kinds: DataFrame) -> tuple[
     days = counts.select("gkey", "day", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     in_day = F.row_number().over(Window.partitionBy("gkey", "day").orderBy("starts_at", "schedule_id"))
     ranked = members.withColumn("_pos", in_day).join(days.select("gkey", "day", "before"), ["gkey", "day"])
-    ranked = ranked.select("gkey", "schedule_id", "starts_at", (F.col("before") + F.col("_pos")).alias("rank"))
-    return ranked, days
+    return ranked.select("gkey", "schedule_id", "starts_at", (F.col("before") + F.col("_pos")).alias("rank"))
+
+
+def _first_ranks(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``gkey, start_from, first``: the rank of the group's first set at or after each wanted time.
+
+    A group has few different start times, however many sets it has, so its times and the
+    wanted ones are read together, latest first.
+    """
+    starts = ranked.groupBy("gkey", F.col("starts_at").alias("at")).agg(F.min("rank").alias("rank"))
+    asked = wanted.where("start_from is not null").select("gkey", F.col("start_from").alias("at")).distinct()
+    times = starts.withColumn("asked", F.lit(False)).unionByName(
+        asked.withColumns({"rank": F.lit(None).cast("long"), "asked": F.lit(True)})
+    )
+    latest_first = Window.partitionBy("gkey").orderBy(F.desc("at"), F.asc("asked"))
+    found = times.withColumn("first", F.last("rank", ignorenulls=True).over(latest_first))
+    return found.where("asked").select("gkey", F.col("at").alias("start_from"), "first")
 
 
 def answer_schedule_list_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,28 +195,37 @@ def answer_schedule_list_requests(spark: SparkSession, tables_dir: str) -> DataF
         start_from.alias("start_from"), start_to.alias("start_to"), k.alias("k"),
         F.when(k.isNull() | bad_from | bad_to, F.lit("invalid")).otherwise("ok").alias("status"),
     ).withColumn("gkey", _group_key(F.col("venue_id"), F.col("artist_id")))
-    ok = parsed.where(F.col("status") == "ok")
-
+    parsed = _parsed_once(parsed, "schedule_lists")
     sets = published(read_table(spark, tables_dir, "schedules"))
-    links = read_table(spark, tables_dir, "schedule_artists")
-    ranked, days = ranked_groups(sets, links, ok.select("gkey").distinct())
-
-    # Starting offset: sets of the group on days before `from`, plus that day's sets before it.
-    combos = ok.select("gkey", "start_from").distinct().where(F.col("start_from").isNotNull())
-    combos = combos.withColumn("day", F.to_date("start_from"))
-    before_days = combos.join(days.withColumnRenamed("day", "_d"), "gkey").where(F.col("_d") < F.col("day")).groupBy(
-        "gkey", "start_from"
-    ).agg(F.sum("n").alias("_a"))
-    same_day = combos.join(ranked.withColumn("day", F.to_date("starts_at")), ["gkey", "day"]).where(
-        F.col("starts_at") < F.col("start_from")
-    ).groupBy("gkey", "start_from").agg(F.count(F.lit(1)).alias("_b"))
-    offsets = combos.join(before_days, ["gkey", "start_from"], "left").join(same_day, ["gkey", "start_from"], "left")
-    offsets = offsets.select("gkey", "start_from", (F.coalesce("_a", F.lit(0)) + F.coalesce("_b", F.lit(0))).alias("p"))
-
-    with_p = ok.join(offsets, ["gkey", "start_from"], "left").withColumn("p", F.coalesce("p", F.lit(0)))
-    slots = with_p.select(
-        "request_id", "gkey", "start_to", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("slot"), "p"
-    ).withColumn("rank", F.col("p") + F.col("slot"))
-    hits = slots.join(ranked, ["gkey", "rank"]).where(F.col("start_to").isNull() | (F.col("starts_at") <= F.col("start_to")))
-    hits = hits.select("request_id", F.col("slot").alias("rank"), "schedule_id")
-    return _answer(parsed.drop("gkey"), hits, "schedule_id", "schedule_ids")
+    first_page = sets.orderBy("starts_at", "id").limit(PAGE).select("id").collect()
+    unfiltered = (F.col("gkey") == "all") & F.col("start_from").isNull() & F.col("start_to").isNull()
+
+    params = ["gkey", "start_from", "start_to", "k"]
+    wanted = parsed.where((F.col("status") == "ok") & ~unfiltered).select(*params).distinct()
+    ranked = ranked_groups(sets, read_table(spark, tables_dir, "schedule_artists"), wanted.select("gkey").distinct())
+    page = F.floor((F.col("rank") - 1) / PAGE)
+    pages = ranked.groupBy("gkey", page.alias("page")).agg(
+        F.array_sort(F.collect_list(F.struct("rank", "schedule_id", "starts_at"))).alias("sets")
+    )
+    placed = wanted.join(_first_ranks(ranked, wanted), ["gkey", "start_from"], "left").withColumn(
+        "rank", F.when(F.col("start_from").isNull(), F.lit(1)).otherwise(F.col("first"))
+    ).where("rank is not null").withColumn("page", page)
+    following = pages.select("gkey", (F.col("page") - 1).alias("page"), F.col("sets").alias("more"))
+    both = placed.join(pages, ["gkey", "page"]).join(following, ["gkey", "page"], "left")
+    from_rank = F.slice(
+        F.concat("sets", F.coalesce("more", F.slice("sets", 1, 0))),
+        ((F.col("rank") - 1) % PAGE + 1).cast("int"), F.col("k"),
+    )
+    in_time = F.filter(from_rank, lambda s: F.col("start_to").isNull() | (s["starts_at"] <= F.col("start_to")))
+    answers = both.select(*params, F.transform(in_time, lambda s: s["schedule_id"]).alias("_found"))
+
+    # The parameters as one text: unfiltered and invalid requests get a key of their own instead.
+    key = F.to_json(F.struct(*params))
+    keyed = parsed.withColumn("_params", F.when((F.col("status") == "ok") & ~unfiltered, key))
+    joined = keyed.join(answers.select(key.alias("_answered"), "_found"), own_key("_params", "request_id") == F.col("_answered"), "left")
+    ids = F.when(unfiltered, F.slice(_id_list([r.id for r in first_page]), F.lit(1), F.col("k"))).otherwise(
+        F.coalesce("_found", F.array().cast("array<string>"))
+    )
+    return joined.select(
+        *[c for c in parsed.columns if c != "gkey"], F.when(F.col("status") == "ok", ids).alias("schedule_ids")
+    )
