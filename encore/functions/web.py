@@ -82,51 +82,3 @@ def route_template(path: Column | str) -> Column:
         pattern = "^" + prefix.replace("/", r"\/") + r"[^/]+"
         out = F.when(p.rlike(pattern), F.regexp_replace(p, pattern, prefix + ":id")).otherwise(out)
     return out
-
-
-_ORIGIN = r"^([A-Za-z][A-Za-z0-9+.\-]*):(.*)\z"
-_SPECIAL_PORTS = {"http": "80", "https": "443"}
-
-
-def web_origin(value: Column | str) -> Column:
-    """Origin (``scheme://host[:port]``) of a URL, or null when it does not parse.
-
-    ``http`` and ``https`` lower-case the host and drop the default port; other
-    schemes keep the host and port as written, so ``myapp://`` stays as it is.
-    """
-    v = trim_ws(value)
-    scheme = F.lower(F.regexp_extract(v, _ORIGIN, 1))
-    rest = F.regexp_extract(v, _ORIGIN, 2)
-    parsed = v.rlike(_ORIGIN)
-
-    # Special schemes: any run of slashes or backslashes, then the authority.
-    special_auth = F.regexp_extract(rest, r"^[/\\]*([^/?#\\]*)", 1)
-    special_auth = F.regexp_replace(special_auth, r"^.*@", "")
-    host = F.lower(F.regexp_replace(special_auth, r":[0-9]*\z", ""))
-    port = F.regexp_extract(special_auth, r":([0-9]*)\z", 1)
-    port = F.regexp_replace(port, r"^0+(?=[0-9])", "")
-    default_port = F.when(scheme == "http", "80").when(scheme == "https", "443")
-    host_ok = (host != "") & host.rlike(r"^(\[[0-9a-f:.]+\]|[^\s<>^|%\[\]:]+)\z")
-    port_ok = ~special_auth.rlike(r":[^:\]]*\z") | special_auth.rlike(r":[0-9]*\z")
-    port_ok = port_ok & ((port == "") | (F.length(port) <= 5) & (port.try_cast("int") <= 65535))
-    special = F.when(
-        host_ok & port_ok,
-        F.concat(
-            scheme,
-            F.lit("://"),
-            host,
-            F.when((port != "") & (port != default_port), F.concat(F.lit(":"), port)).otherwise(""),
-        ),
-    )
-
-    # Other schemes: "//" authority is optional; host and port stay as written.
-    other_auth = F.when(rest.startswith("//"), F.regexp_extract(rest, r"^//([^/?#]*)", 1)).otherwise("")
-    other_auth = F.regexp_replace(other_auth, r"^.*@", "")
-    other_port = F.regexp_replace(F.regexp_extract(other_auth, r":([0-9]*)\z", 1), r"^0+(?=[0-9])", "")
-    other_ok = other_auth.rlike(r"^((\[[0-9A-Fa-f:.]+\]|[^\s<>^|\[\]:\\]+)(:[0-9]*)?)?\z") & (
-        (other_port == "") | (F.length(other_port) <= 5) & (other_port.try_cast("int") <= 65535)
-    )
-    other = F.when(other_ok, F.concat(scheme, F.lit("://"), other_auth))
-
-    is_special = scheme.isin(*_SPECIAL_PORTS)
-    return F.when(parsed, F.when(is_special, special).otherwise(other))

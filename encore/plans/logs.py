@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from encore.functions.web import client_ip, resolve_locale, route_template, url_host, url_path, url_problem, web_origin
+from encore.functions.origins import web_origin
+from encore.functions.web import client_ip, resolve_locale, route_template, url_host, url_path, url_problem
 from encore.operators.sessions import attach_session_user
 from encore.session import run_dir
 from encore.sources.tables import read_table

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from encore.functions.contacts import is_e164, mask_email, mask_phone, phone_placeholder_email
 from encore.functions.jsonfmt import camel
+from encore.functions.origins import url_origin, web_origin
 from encore.functions.text import escape_html, media_url, trim_ws
-from encore.functions.web import client_ip, resolve_locale, route_template, url_host, url_path, web_origin
+from encore.functions.web import client_ip, resolve_locale, route_template, url_host, url_path
 from encore.plans.export import export_prefix, stamp
 from encore.plans.params import check_limit, parse_instant, search_term
 
@@ -44,8 +45,8 @@ def test_phone_rules(spark):
 
 
 def test_escape_html(spark):
-    got = one_column(spark, ["Use <this> & that", 'Click "now"', "it's"], escape_html)
-    assert got == ["Use &lt;this&gt; &amp; that", "Click &quot;now&quot;", "it&#39;s"]
+    got = one_column(spark, ["Use <this> & that", 'a "b" c', "it's"], escape_html)
+    assert got == ["Use &lt;this&gt; &amp; that", "a &quot;b&quot; c", "it&#39;s"]
 
 
 def test_trim_is_unicode_aware(spark):
@@ -67,10 +68,10 @@ def test_client_ip(spark):
 
 
 def test_web_origin(spark):
-    values = ["https://api.example.com/api/auth", "invalid", "myapp://", "exp://127.0.0.1:8081/--/", "null",
+    values = ["https://tickets.example.net/day/2?x=1", "no url", "myapp://", "exp://127.0.0.1:8081/--/", "null",
               " https://partner.example.org ", "HTTPS://App.Example.com:443", "http://localhost:8081", None, ""]
     assert one_column(spark, values, web_origin) == [
-        "https://api.example.com", None, "myapp://", "exp://127.0.0.1:8081", None,
+        "https://tickets.example.net", None, "myapp://", "exp://127.0.0.1:8081", None,
         "https://partner.example.org", "https://app.example.com", "http://localhost:8081", None, None,
     ]
 
@@ -114,3 +115,18 @@ def test_camel():
 def test_web_origin_checks_hosts_and_ports_of_every_scheme(spark):
     values = ["exp://a b", "exp://a:99999", "exp://a:x", "exp://:80", "exp://a:8081/x", "exp://[::1]:1", "exp://"]
     assert one_column(spark, values, web_origin) == [None, None, None, None, "exp://a:8081", "exp://[::1]:1", "exp://"]
+
+
+def test_origins_are_normalised():
+    # Made-up URLs in unusual spellings.
+    origins = {
+        "http://0x7f.1": "http://127.0.0.1", "http://017700000001/": "http://127.0.0.1", "http://1.2.3.999": None,
+        "http://09.1.1.1": None, "http://1.2.3.4.5": None, "http://münchen.de": "http://xn--mnchen-3ya.de",
+        "http://ex%41mple.com": "http://example.com", "http://a%2fb.com": None, "ws://HOST:80": "ws://host",
+        "wss://HOST:80/x": "wss://host:80", "http:host": "http://host", "https:\\\\a\\b": "https://a",
+        "http://u:p@h:080?@x": "http://h", "http://[2001:DB8:0:0:1:0:0:1]:81": "http://[2001:db8::1:0:0:1]:81",
+        "http://[::ffff:1.2.3.4]": "http://[::ffff:102:304]", "http://[::1": None, "http://[1::%25a]": None,
+        "http://": None, "http://@/x": None, "file:///etc": "file://", "mailto:a@b": "mailto://", "X-Y://é H": None,
+        "app://Host%41/é": "app://Host%41", "app://é": "app://%C3%A9", "1a://b": None, "http://１.２": "http://1.0.0.2",
+    }
+    assert {url: url_origin(url) for url in origins} == origins
