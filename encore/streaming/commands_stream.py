@@ -57,7 +57,7 @@ def run_command_stream(
 
 
 def current_state(spark: SparkSession, tables_dir: str, root: str) -> dict[str, DataFrame]:
-    """Saved sets, users and sessions after all committed batches."""
+    """Saved sets, users, sessions and accounts after all committed batches."""
     last = committed(spark, root, "touched", TOUCHED).groupBy("user_id").agg(
         F.max("batch_id").alias("batch_id"),
         F.min("erased_at").alias("erased_at"),
@@ -69,7 +69,7 @@ def current_state(spark: SparkSession, tables_dir: str, root: str) -> dict[str,
     return {
         "user_schedules": saves.join(last, "user_id", "left_anti").unionByName(newest.select(*saves.columns)),
         "app_users": cmd.tombstone(read_table(spark, tables_dir, "app_users"), erased),
-        "user_sessions": cmd.purge_rows(read_table(spark, tables_dir, "user_sessions"), erased),
+        **{t: cmd.purge_rows(read_table(spark, tables_dir, t), erased) for t in ("user_sessions", "accounts")},
     }
 
 

@@ -7,6 +7,7 @@ touches, so no row is dropped for its age and no state outgrows the executors.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ REQUESTS = (
 )
 HITS = "client_ip string, window_start timestamp, window_end timestamp, request_id bigint, day date"
 BREACHES = "client_ip string, window_start timestamp, window_end timestamp, requests bigint"
+LATEST_ARRIVAL = dt.timedelta(days=2)
 
 
 def table_source(tables_dir: str, table: str) -> str:
@@ -111,7 +113,8 @@ def rate_limit_stream(
     """Rate-limit breaches from the request log read as a stream.
 
     Each batch recounts the windows that its rows fall into, over all stored
-    requests. A window's count never falls, so its largest one is current.
+    requests. A window's count never falls, so its largest one is current. The returned
+    table holds the current counts; ``final_breaches`` those that can no longer change.
     """
     root = (out_root or run_dir(spark, "rate_limit_stream")).rstrip("/")
     source = source_dir or table_source(tables_dir, "request_log")
@@ -129,7 +132,29 @@ def rate_limit_stream(
         earlier = earlier.join(added.select("day").distinct(), "day", "left_semi")
         touched = earlier.join(added.select(*keys).distinct(), keys, "left_semi").unionByName(added)
         counts = touched.groupBy(*keys).agg(F.count_distinct("request_id").alias("requests"))
-        write_attempt(counts.where(F.col("requests") > max_requests), root, "breaches", attempt)
+        breaches = write_attempt(counts.where(F.col("requests") > max_requests), root, "breaches", attempt)
+        newest = write_attempt(batch.agg(F.max("ts").alias("ts")), root, "clock", attempt)
+        clock = committed(spark, root, "clock", "ts timestamp").select("ts").unionByName(newest)
+        closed = clock.agg(F.max("ts")).first()[0]
+        if closed is not None:
+            current = _current(committed(spark, root, "breaches", BREACHES).drop("batch_id").unionByName(breaches))
+            final = current.where(F.col("window_end") <= F.lit(closed - LATEST_ARRIVAL))
+            told = committed(spark, root, "final", BREACHES).select(*keys, "requests")
+            write_attempt(final.join(told, [*keys, "requests"], "left_anti"), root, "final", attempt)
 
     run_batches(spark, "request_log", source, root, write, max_files_per_trigger)
-    return committed(spark, root, "breaches", BREACHES).groupBy(*keys).agg(F.max("requests").alias("requests"))
+    return _current(committed(spark, root, "breaches", BREACHES))
+
+
+def _current(breaches: DataFrame) -> DataFrame:
+    """The latest count of every window that was reported."""
+    return breaches.groupBy("client_ip", "window_start", "window_end").agg(F.max("requests").alias("requests"))
+
+
+def final_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """What a stream below ``root`` reported as final: windows that ended two days before its newest request.
+
+    Each is reported once, by the batch that closed it, with its ``batch_id``. Should a request
+    come later still, the window is reported again with its new count.
+    """
+    return committed(spark, root, "final", BREACHES)

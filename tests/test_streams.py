@@ -1,5 +1,6 @@
 """Streams that are interrupted, restarted and given very late rows equal their batch jobs."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,8 +10,8 @@ from encore.plans.logs import ingest_request_log, rate_limit_windows
 from encore.plans.users import apply_user_commands
 from encore.streaming import request_stream
 from encore.streaming.commands_stream import apply_user_commands_stream, current_state
-from encore.streaming.request_stream import rate_limit_stream, request_log_stream_ingest
-from tests.helpers import spark_rows
+from encore.streaming.request_stream import final_breaches, rate_limit_stream, request_log_stream_ingest
+from tests.helpers import spark_rows, write_tables
 
 
 @pytest.mark.parametrize(
@@ -53,3 +54,19 @@ def test_erases_reach_users_and_sessions(spark, data_root, tmp_path):
     assert state["user_sessions"].join(gone, "user_id", "left_semi").count() == 0
     left = state["app_users"].join(gone, F.col("id") == gone["user_id"], "left_semi")
     assert left.where("email not like 'deleted+%'").count() == 0
+
+
+def test_a_window_is_reported_as_final_once_it_is_closed(spark, tmp_path):
+    # Made-up requests: 21 in one minute, then one three days later, then a very late one for that minute.
+    start = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+    files = [
+        [dict(request_id=i, ts=start, edge_ip="1.1.1.1") for i in range(21)],
+        [dict(request_id=30, ts=start + dt.timedelta(days=3), edge_ip="2.2.2.2")],
+        [dict(request_id=31, ts=start, edge_ip="1.1.1.1")],
+    ]
+    reported = []
+    for n, rows in enumerate(files):
+        write_tables(spark, tmp_path / "in" / str(n), request_log=rows)
+        rate_limit_stream(spark, "", f"{tmp_path}/in/*/request_log.parquet", str(tmp_path / "out"))
+        reported.append(sorted((r.batch_id, r.requests) for r in final_breaches(spark, str(tmp_path / "out")).collect()))
+    assert reported == [[], [(1, 21)], [(1, 21), (2, 22)]]
