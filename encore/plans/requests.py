@@ -48,21 +48,22 @@ def query_param(url: Column | str, name: str) -> Column:
     A value with a malformed escape keeps its text, as browsers read it.
     """
     u = F.col(url) if isinstance(url, str) else url
-    pattern = rf"[?&]{name}=([^&#]*)"
-    raw = F.regexp_extract(u, pattern, 1)
-    return F.when(u.rlike(pattern), F.coalesce(F.try_url_decode(raw), F.translate(raw, "+", " ")))
+    named = F.regexp_substr(u, F.lit(rf"[?&]{name}=[^&#]*"))
+    raw = F.substr(named, F.lit(len(name) + 3))
+    return F.coalesce(F.try_url_decode(raw), F.translate(raw, "+", " "))
 
 
-def limit_param(url: str, default: int, high: int) -> Column:
+def limit_param(raw: Column, default: int, high: int) -> Column:
     """The request's limit: default when absent, null (invalid) unless an integer in 1..high."""
-    raw = query_param(url, "limit")
     value = F.when(raw.rlike(r"^[0-9]{1,6}\z"), raw.cast("int"))
     return F.when(raw.isNull(), F.lit(default)).when((value >= 1) & (value <= high), value)
 
 
-def _requests(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    log = distinct_requests(read_table(spark, tables_dir, "request_log"))
-    return log.where((F.col("method") == "GET") & (url_path("url") == path))
+def _requests(spark: SparkSession, tables_dir: str, path: str, *params: str) -> DataFrame:
+    """The distinct GET requests for ``path`` with the decoded query parameters as columns."""
+    log = read_table(spark, tables_dir, "request_log")
+    asked = distinct_requests(log.where((F.col("method") == "GET") & (url_path("url") == path)).select("request_id", "ts", "url"))
+    return asked.select("request_id", "ts", *[query_param("url", p).alias(f"_{p}") for p in params])
 
 
 def _parsed_once(requests: DataFrame, job: str) -> DataFrame:
@@ -101,10 +102,10 @@ def _term_key(term: Column) -> Column:
 
 def answer_artist_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged ``GET /api/artists`` request with the artist ids it returns, in order."""
-    reqs = _requests(spark, tables_dir, "/api/artists").select("request_id", "ts", "url")
-    raw_q = query_param("url", "q")
+    reqs = _requests(spark, tables_dir, "/api/artists", "q", "limit")
+    raw_q = F.col("_q")
     term = trim_ws(raw_q)
-    k = limit_param("url", NAME_LIMIT[2], NAME_LIMIT[1])
+    k = limit_param(F.col("_limit"), NAME_LIMIT[2], NAME_LIMIT[1])
     parsed = reqs.select(
         "request_id", "ts", term.alias("q"), k.alias("k"),
         F.when(k.isNull() | (raw_q.isNotNull() & (term == "")), F.lit("invalid")).otherwise("ok").alias("status"),
@@ -131,9 +132,8 @@ def answer_artist_search_requests(spark: SparkSession, tables_dir: str) -> DataF
 # --------------------------------------------------------------- schedules
 
 
-def _instant_param(url: str, name: str) -> tuple[Column, Column]:
+def _instant_param(raw: Column) -> tuple[Column, Column]:
     """(value as timestamp or null, whether the given value is invalid)."""
-    raw = query_param(url, name)
     given = raw.isNotNull() & (raw != "")
     value = F.when(given, raw.try_cast("timestamp"))
     return value, given & value.isNull()
@@ -184,12 +184,11 @@ def _first_ranks(ranked: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def answer_schedule_list_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged ``GET /api/schedules`` request with the set ids it returns, in order."""
-    reqs = _requests(spark, tables_dir, "/api/schedules").select("request_id", "ts", "url")
-    venue = F.nullif(query_param("url", "venueId"), F.lit(""))
-    artist = F.nullif(query_param("url", "artistId"), F.lit(""))
-    start_from, bad_from = _instant_param("url", "from")
-    start_to, bad_to = _instant_param("url", "to")
-    k = limit_param("url", START_LIMIT[2], START_LIMIT[1])
+    reqs = _requests(spark, tables_dir, "/api/schedules", "venueId", "artistId", "from", "to", "limit")
+    venue, artist = (F.nullif(F.col(c), F.lit("")) for c in ("_venueId", "_artistId"))
+    start_from, bad_from = _instant_param(F.col("_from"))
+    start_to, bad_to = _instant_param(F.col("_to"))
+    k = limit_param(F.col("_limit"), START_LIMIT[2], START_LIMIT[1])
     parsed = reqs.select(
         "request_id", "ts", venue.alias("venue_id"), artist.alias("artist_id"),
         start_from.alias("start_from"), start_to.alias("start_to"), k.alias("k"),
