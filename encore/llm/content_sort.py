@@ -5,8 +5,9 @@ that equal texts become neighbours; each row is compared in full with the one
 before it. Ranges are cut by a short prefix and a hash, not by the text, which
 keeps the sampled splitters small whatever the texts' length. Equal texts are
 further split by a salt of their id, so that one text repeated over a third of
-the corpus is sorted by many tasks; only the digest of each run's first row is
-then needed to bring the runs of one text together.
+the corpus is sorted by many tasks. A run of equal neighbours gives its best id
+and its length in its last row; only these rows, at most ``SALTS`` for one text,
+are then brought together, and every run reads its text's result by its own key.
 """
 
 from __future__ import annotations
@@ -54,22 +55,36 @@ def content_sort_dedup(
     best_first = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
     # The ranges already hold each of these partitions whole: no second shuffle.
     neighbours = Window.partitionBy("prefix", "code", "salt").orderBy("norm", best_first)
-    before = F.lag("norm").over(neighbours)
+    so_far = neighbours.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before, after = F.lag("norm").over(neighbours), F.lead("norm").over(neighbours)
+    compared = ranged.withColumns(
+        {
+            "leads": before.isNull() | (before != F.col("norm")),
+            "closes": after.isNull() | (after != F.col("norm")),
+            "place": F.row_number().over(neighbours),
+        }
+    )
+    head = F.last(F.when(F.col("leads"), F.struct("id", "place")), ignorenulls=True).over(so_far)
     marked = stored(
-        ranged.select(
+        compared.withColumn("head", head).select(
             "id",
+            "salt",
+            "leads",
             F.sha2("norm", 256).alias("sha"),
-            (before.isNull() | (before != F.col("norm"))).alias("leads"),
+            F.when(F.col("closes"), F.struct("head.id", (F.col("place") - F.col("head.place") + 1).alias("n"))).alias("run"),
         ),
         "content-sort",
     )
 
     pick = F.min if keep == "smallest" else F.max
-    groups = marked.groupBy("sha").agg(
-        pick(F.when(F.col("leads"), F.col("id"))).alias("keep_id"),
-        F.count(F.lit(1)).alias("group_size"),
+    same_text = Window.partitionBy("sha")
+    runs = marked.where("run is not null").select(
+        "sha",
+        "salt",
+        pick("run.id").over(same_text).alias("keep_id"),
+        F.sum("run.n").over(same_text).alias("group_size"),
     )
-    return marked.join(groups, "sha").select(
+    return marked.join(runs, ["sha", "salt"]).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
