@@ -39,10 +39,10 @@ def run_batches(
     table: str,
     source_dir: str,
     root: str,
-    write: Callable[[DataFrame, str], None],
+    write: Callable[[DataFrame, str, int], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Hand every file available now to ``write(batch, attempt)``, then stop.
+    """Hand every file available now to ``write(batch, attempt, batch_id)``, then stop.
 
     Each batch is committed once, after its last write. Run it again with the
     same folders after a stop or when more files have arrived.
@@ -52,7 +52,7 @@ def run_batches(
     def process(batch: DataFrame, batch_id: int) -> None:
         if not is_committed(spark, root, batch_id):
             attempt = new_attempt(batch_id)
-            write(batch, attempt)
+            write(batch, attempt, batch_id)
             commit(spark, root, batch_id, attempt)
 
     reader = spark.readStream.schema(schema(table))
@@ -90,7 +90,7 @@ def request_log_stream_ingest(
     source = source_dir or table_source(tables_dir, "request_log")
     sessions = read_table(spark, tables_dir, "user_sessions")
 
-    def write(batch: DataFrame, attempt: str) -> None:
+    def write(batch: DataFrame, attempt: str, batch_id: int) -> None:
         days = batch.select(_day("ts").alias("day")).distinct()
         written = committed(spark, root, "requests", REQUESTS).join(days, "day", "left_semi")
         fresh = distinct_requests(batch).join(written.select("request_id"), "request_id", "left_anti")
@@ -120,7 +120,7 @@ def rate_limit_stream(
     source = source_dir or table_source(tables_dir, "request_log")
     keys = ["client_ip", "window_start", "window_end"]
 
-    def write(batch: DataFrame, attempt: str) -> None:
+    def write(batch: DataFrame, attempt: str, batch_id: int) -> None:
         hits = (
             batch.select(client_ip("edge_ip", "forwarded_for").alias("client_ip"), F.window("ts", window), "request_id")
             .where(F.col("client_ip").isNotNull())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from encore.session import path_exists
@@ -44,10 +45,20 @@ def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return not _commits(spark, root).where(f"batch_id = {batch_id}").isEmpty()
 
 
-def committed(spark: SparkSession, root: str, table: str, schema: str | StructType) -> DataFrame:
-    """Rows of ``table`` from all committed batches, with their ``batch_id``."""
+def last_committed(spark: SparkSession, root: str, batches: str) -> int | None:
+    """The largest committed batch id that satisfies a condition on ``batch_id``."""
+    return _commits(spark, root).where(batches).agg(F.max("batch_id")).first()[0]
+
+
+def committed(
+    spark: SparkSession, root: str, table: str, schema: str | StructType, batches: str = "true"
+) -> DataFrame:
+    """Rows of ``table`` from the committed batches, with their ``batch_id``.
+
+    A condition on ``batch_id`` leaves out the folders of all other batches.
+    """
     kind = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema.fields))
     kind = kind.add("attempt", "string")
     path = f"{root}/{table}"
     rows = spark.read.schema(kind).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], kind)
-    return rows.join(_commits(spark, root), "attempt").drop("attempt")
+    return rows.join(_commits(spark, root).where(batches), "attempt").drop("attempt")

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from encore.plans.logs import ingest_request_log, rate_limit_windows
 from encore.plans.users import apply_user_commands
+from encore.sources.versions import read_published
 from encore.streaming import request_stream
-from encore.streaming.commands_stream import apply_user_commands_stream, current_state
+from encore.streaming.commands_stream import (
+    apply_user_commands_stream,
+    current_state,
+    run_command_stream,
+    stored_effects,
+)
 from encore.streaming.request_stream import final_breaches, rate_limit_stream, request_log_stream_ingest
 from tests.helpers import spark_rows, write_tables
 
@@ -49,13 +55,35 @@ def test_erases_reach_users_and_sessions(spark, data_root, tmp_path):
     tables, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
     apply_user_commands_stream(spark, tables, out_root=root)
     state = current_state(spark, tables, root)
-    gone = spark.read.parquet(f"{root}/touched").where("erased_at is not null").select("user_id")
+    gone = spark.read.parquet(f"{root}/effects").where("action = 'erase'").select("user_id").distinct()
     assert gone.count() > 0
     assert state["user_sessions"].join(gone, "user_id", "left_semi").count() == 0
     left = state["app_users"].join(gone, F.col("id") == gone["user_id"], "left_semi")
     assert left.where("email not like 'deleted+%'").count() == 0
 
 
+@pytest.mark.parametrize("merge_every", [2, 3])
+def test_merged_effects_give_the_same_state(spark, data_root, tmp_path, merge_every):
+    tables, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "out")
+    rows = spark.read.parquet(f"{tables}/commands.parquet")
+    # Five files in random order of time; every seventh command is delivered in two of them.
+    part = F.pmod(F.xxhash64("command_id"), F.lit(5))
+    again = rows.where(F.col("command_id") % 7 == 0).withColumn("part", F.pmod(part + 2, F.lit(5)))
+    parts = rows.withColumn("part", part).unionByName(again)
+    for i in range(5):
+        parts.where(F.col("part") == i).drop("part").coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+    run_command_stream(spark, f"{tmp_path}/in/*", tables, root, max_files_per_trigger=1, merge_every=merge_every)
+
+    effects = stored_effects(spark, root, merge_every)
+    assert 0 < effects.count() < spark.read.parquet(f"{root}/effects").count()
+    expected = apply_user_commands(spark, tables, out_root=str(tmp_path / "batch"))
+    found = current_state(spark, tables, root, merge_every)
+    assert spark_rows(found["user_schedules"].select(*expected.columns)) == spark_rows(expected)
+    for table in ("app_users", "user_sessions"):
+        batch = read_published(spark, str(tmp_path / "batch"), table)
+        assert spark_rows(found[table].select(*batch.columns)) == spark_rows(batch)
+
+
 def test_a_window_is_reported_as_final_once_it_is_closed(spark, tmp_path):
     # Made-up requests: 21 in one minute, then one three days later, then a very late one for that minute.
     start = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
