@@ -21,10 +21,16 @@ PHRASE_WORDS = 20
 GRAM_WORDS = 8
 
 
-def _letters():
-    """Code points that may stand for words, without the surrogates."""
-    yield from range(1, 0xD800)
-    yield from range(0xE000, 0x110000)
+LETTERS = 0x110000 - 0x800 - 1  # code points without zero and the surrogates
+
+
+def _letters(number: int, width: int) -> str:
+    """A word's number as ``width`` letters."""
+    out = ""
+    for _ in range(width):
+        number, digit = divmod(number, LETTERS)
+        out += chr(digit + 1 if digit + 1 < 0xD800 else digit + 0x801)
+    return out
 
 
 class PhraseLocator:
@@ -34,16 +40,15 @@ class PhraseLocator:
         self.size = size
 
     def __call__(self, block: dict[str, list]) -> Iterator[tuple[int, int, int]]:
-        size, letters, known = self.size, _letters(), {}
-        coded = []
-        for piece in block["piece"]:
-            word_letters = []
-            for word in piece.split():
-                if word not in known:
-                    known[word] = chr(next(letters))
-                word_letters.append(known[word])
-            coded.append("".join(word_letters))
-        counts = Counter(text[i : i + size] for text in coded for i in range(len(text) - size + 1))
+        size, numbers = self.size, {}
+        pieces = [[numbers.setdefault(w, len(numbers)) for w in piece.split()] for piece in block["piece"]]
+        width = 1
+        while LETTERS**width < len(numbers):
+            width += 1
+        names = [_letters(n, width) for n in range(len(numbers))]
+        coded = ["".join([names[n] for n in piece]) for piece in pieces]
+        span = size * width
+        counts = Counter(text[i : i + span] for text in coded for i in range(0, len(text) - span + 1, width))
         automaton = ahocorasick.Automaton()
         for phrase, n in counts.items():
             if n > 1:
@@ -55,8 +60,9 @@ class PhraseLocator:
         for row, text in enumerate(coded):
             doc, start = block["doc_id"][row], block["start"][row]
             for last, phrase in automaton.iter(text):
-                at = last - size + 1
-                found.setdefault(phrase, []).append(((doc is not None, doc, start + at), row, at))
+                at, between = divmod(last + 1 - span, width)
+                if not between:
+                    found.setdefault(phrase, []).append(((doc is not None, doc, start + at), row, at))
         for places in found.values():
             first = min(place for place, _, _ in places)
             for place, row, at in places:

@@ -6,7 +6,8 @@ stand, and neighbouring windows mostly share theirs. Only windows whose key
 stands in another place can repeat. Their text is cut out in pieces, one per run
 of windows with one key; equal pieces are combined before the shuffle; and what
 is left of one key, mostly a few different pieces, is compared in full by the
-caller's ``locate``.
+caller's ``locate``. Where one gram stands in so many surroundings that its
+different pieces would burden a task, they are cut again, by grams in another order.
 
 Grams that a sample of texts already shows to be frequent rank last, so that
 windows at the edge of a very common passage are keyed by what is rare in them
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.codes import BYTE_CODES, texts, window_codes, word_codes, word_spans
+from encore.llm.codes import BYTE_CODES, mix, texts, window_codes, word_codes, word_spans
 from encore.llm.storage import broadcast_if_few, stored
 
 SAMPLE_TEXTS = 1_000
@@ -32,6 +33,7 @@ SAMPLE_CHARS = 20_000
 FREQUENT = 10
 LAST = np.uint64(1 << 63)
 BLOCK_BYTES = 2_000_000
+RECUTS = 4
 PIECE = "key long, doc_id {id}, text_code long, start int, end int, piece binary"
 
 
@@ -71,9 +73,18 @@ class Windows:
 
     def runs(self, text: bytes, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Key, first window and number of windows of each run with one key."""
-        keys = self.ranked(text, frequent)[1]
-        first = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
-        return keys[first], first, np.diff(np.append(first, len(keys)))
+        return runs_of(self.ranked(text, frequent)[1])
+
+    def reordered_runs(self, text: bytes, level: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same with keys that are smallest in another order of the grams, one for each level."""
+        codes = mix(self.grams(text) ^ np.uint64(level))
+        return runs_of(sliding_minimum(codes, self.size - self.gram + 1))
+
+
+def runs_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Value, start and length of each run of equal values."""
+    first = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
+    return keys[first], first, np.diff(np.append(first, len(keys)))
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -180,6 +191,54 @@ def repeated_pieces(docs: DataFrame, windows: Windows) -> DataFrame:
     return stored(chosen.mapInArrow(cut, PIECE.format(id=kind)), "repeat-pieces")
 
 
+def split_large_keys(pieces: DataFrame, windows: Windows) -> DataFrame:
+    """``pieces``, those of keys with over ``BLOCK_BYTES`` of different pieces cut again.
+
+    Equal windows get equal new keys, made of the old one and the smallest gram in another order,
+    so they still meet. What is large after ``RECUTS`` rounds stays as it is: one task compares it.
+    """
+    size, done = F.sum(F.length("piece")), []
+    for level in range(1, RECUTS + 1):
+        often = pieces.groupBy("key").agg(size.alias("size")).where(F.col("size") > BLOCK_BYTES)
+        different = pieces.join(often, "key", "left_semi").select("key", "piece").distinct()
+        large = different.groupBy("key").agg(size.alias("size")).where(F.col("size") > BLOCK_BYTES)
+        large = stored(large.select("key"), "large-keys")
+        if large.isEmpty():
+            break
+
+        def cut(batches: Iterator[pa.RecordBatch], level=level):
+            for batch in batches:
+                keys, rows, starts, ends, parts = [], [], [], [], []
+                old = batch["key"].to_numpy().view(np.uint64)
+                for row, piece in enumerate(batch["piece"].to_pylist()):
+                    found, first, n = windows.reordered_runs(piece, level)
+                    keys.append(mix(found ^ old[row]))
+                    units = piece.split() if windows.words else piece
+                    for a, b in zip(first.tolist(), (first + n - 1 + windows.size).tolist(), strict=True):
+                        rows.append(row)
+                        starts.append(a)
+                        ends.append(b)
+                        parts.append(b" ".join(units[a:b]) if windows.words else units[a:b])
+                if rows:
+                    taken = batch.take(pa.array(rows))
+                    start = taken["start"].to_numpy()
+                    columns = {
+                        "key": _signed(np.concatenate(keys)),
+                        "doc_id": taken["doc_id"],
+                        "text_code": taken["text_code"],
+                        "start": pa.array(start + np.array(starts, np.int32)),
+                        "end": pa.array(start + np.array(ends, np.int32)),
+                        "piece": pa.array(parts, pa.binary()),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+
+        done.append(pieces.join(large, "key", "left_anti"))
+        pieces = stored(pieces.join(large, "key", "left_semi").mapInArrow(cut, pieces.schema), "repeat-pieces")
+    for part in done:
+        pieces = pieces.unionByName(part)
+    return pieces
+
+
 def blocks_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
     """Rows sorted by key, cut between keys into blocks of about ``BLOCK_BYTES``."""
     held: list[tuple] = []
@@ -206,7 +265,7 @@ def repeated_spans(
     and count, and yields (row, start, end) for what it finds in these places;
     the other places of a piece that occurs again are covered whole.
     """
-    pieces = repeated_pieces(docs, windows)
+    pieces = split_large_keys(repeated_pieces(docs, windows), windows)
     place = F.struct("doc_id", "start", "text_code")
     different = (
         pieces.groupBy("key", "piece")

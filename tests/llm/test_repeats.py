@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.llm import interleave, phrase_automata, repeats
 
@@ -69,9 +70,45 @@ def test_phrases_equal_brute_force(spark, monkeypatch, block):
     assert got == brute_words(rows, 6)
 
 
-@pytest.mark.parametrize("shard", [300, 500_000])
-def test_strings_equal_brute_force(spark, monkeypatch, shard):
+@pytest.mark.parametrize("letters", [3, 50])
+def test_blocks_may_have_more_words_than_letters(monkeypatch, letters):
+    pieces = [(text or "").encode() for text in made_up_texts(3)]
+    block = {"piece": pieces, "doc_id": range(len(pieces)), "start": [0] * len(pieces)}
+    expected = sorted(phrase_automata.PhraseLocator(6)(block))
+    monkeypatch.setattr(phrase_automata, "LETTERS", letters)
+    assert expected and sorted(phrase_automata.PhraseLocator(6)(block)) == expected
+
+
+def test_a_gram_in_many_surroundings_is_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 2_000)
+    rng = random.Random(4)
+    around = lambda: " ".join(rng.choice("abcdefgh") + str(rng.randrange(99)) for _ in range(9))
+    rows = [(i, f"{around()} one common phrase {around()}") for i in range(200)]
+    rows += [(200 + i, rows[i][1]) for i in range(0, 200, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_code", F.xxhash64("text"))
+    # Every text's windows start under the key of the one gram that they share.
+    text = F.encode("text", "UTF-8")
+    pieces = docs.select(F.lit(7).cast("long").alias("key"), "doc_id", "text_code", F.lit(5).alias("start"),
+                         F.lit(26).alias("end"), text.alias("piece"))
+    found = repeats.split_large_keys(pieces, repeats.Windows(6, 3, words=True)).collect()
+    size, keys = {}, {}
+    for r in found:
+        size.setdefault(r.key, {})[bytes(r.piece)] = len(r.piece)
+        words = bytes(r.piece).split()
+        assert words == dict(rows)[r.doc_id].encode().split()[r.start - 5 : r.end - 5]
+        for i in range(len(words) - 5):
+            keys.setdefault((r.doc_id, r.start + i), []).append((r.key, tuple(words[i : i + 6])))
+    assert max(sum(s.values()) for s in size.values()) <= 2_000
+    assert len(keys) == len(rows) * 16 and all(len(k) == 1 for k in keys.values())
+    of_window = {}
+    for ((key, window),) in keys.values():
+        assert of_window.setdefault(window, key) == key
+
+
+@pytest.mark.parametrize("shard, block", [(300, 2_000_000), (500_000, 2_000_000), (500_000, 3_000)])
+def test_strings_equal_brute_force(spark, monkeypatch, shard, block):
     monkeypatch.setattr(interleave, "SHARD_BYTES", shard)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
     rows = list(enumerate(made_up_texts(2)))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     cut = interleave.drop_repeated_strings(docs, size=40, gram=8, step=10)
