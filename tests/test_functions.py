@@ -45,8 +45,8 @@ def test_phone_rules(spark):
 
 
 def test_escape_html(spark):
-    got = one_column(spark, ["Use <this> & that", 'a "b" c', "it's"], escape_html)
-    assert got == ["Use &lt;this&gt; &amp; that", "a &quot;b&quot; c", "it&#39;s"]
+    got = one_column(spark, ["1 < 2 && 4 > 3", 'a "b" c', "it's"], escape_html)
+    assert got == ["1 &lt; 2 &amp;&amp; 4 &gt; 3", "a &quot;b&quot; c", "it&#39;s"]
 
 
 def test_trim_is_unicode_aware(spark):
