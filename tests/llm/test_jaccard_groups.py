@@ -3,7 +3,7 @@
 import random
 
 from encore.llm.components import components
-from encore.llm.jaccard_groups import similar_documents
+from encore.llm.jaccard_groups import shingle_counts, similar_documents
 
 
 def shingles(text, size=4):
@@ -58,3 +58,10 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d e"), (None, "a b c d e")], "doc_id long, text string")
     assert {r.component_id for r in similar_documents(docs).collect()} == {1}
     assert similar_documents(docs.where("false")).count() == 0
+
+
+def test_shingles_of_every_text_are_counted(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(n)) for i, n in enumerate([1, 4, 50, 9000] * 5)]  # made-up words
+    docs = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string").repartition(3)
+    assert shingle_counts(docs, 4).sum() == sum(len(shingles(t)) for t in texts)
+    assert shingle_counts(docs.where("false"), 4).sum() == 0
