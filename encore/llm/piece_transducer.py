@@ -3,14 +3,17 @@
 The vocabulary is compiled into three parts: the normaliser (white space becomes
 a visible mark, with one in front), a transducer with one arc per piece, and byte
 arcs for characters that no piece covers. A text is composed with them on the
-fly, and the cheapest path in the tropical semiring, where weights add along a
-path and the smaller one wins, is its encoding.
+fly, and the only path of finite weight is its encoding.
 
 In a merge-based vocabulary the piece weights alone don't give the merge result.
 A path's state therefore remembers the last piece, and an arc is open only if
 merging the two neighbours' characters gives exactly these two pieces; any other
 arc weighs infinity. Exactly one path stays finite, and it is the merge result.
 
+The composition is made deterministic while texts are read: a state holds all
+pieces that the characters so far may have begun, each with the piece before it.
+States and their arcs are remembered, so texts share the work for equal stretches.
+
 No piece has a mark after another character, so a text splits before its marks
 into segments that are encoded by themselves and remembered.
 """
@@ -21,6 +24,7 @@ import math
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -33,7 +37,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from encore.llm.storage import documents
 
 MARK = "▁"
-REMEMBERED = 200_000
+REMEMBERED = 200_000  # segments
+STATES = 250_000
 UNMERGED = math.inf
 # Fields and values of the vocabulary file's format.
 TRAINER_SPEC, MODEL_TYPE = 2, 3
@@ -73,6 +78,24 @@ def is_merge_based(model: bytes) -> bool:
     return _last_field(training, MODEL_TYPE, UNIGRAM) == MERGES
 
 
+class State(dict):
+    """A state's arcs by character, each worked out when it is first taken.
+
+    ``begun`` has, for every piece that may be under way, its node in the tree of
+    pieces, followed by the piece before it. An arc is the next state and the piece that
+    ends with the character: its length and its packed ids.
+    """
+
+    __slots__ = ("begun", "follow")
+
+    def __init__(self, begun: tuple, follow: Callable[[tuple, str], tuple[State, int, bytes]]):
+        self.begun, self.follow = begun, follow
+
+    def __missing__(self, char: str) -> tuple[State, int, bytes]:
+        arc = self[char] = self.follow(self.begun, char)
+        return arc
+
+
 class PieceTransducer:
     """Encoder and decoder for one merge-based vocabulary, from its serialized model."""
 
@@ -97,12 +120,25 @@ class PieceTransducer:
                 self.surface.append(piece.replace(MARK, " ").encode())
                 self.ids[piece] = i
                 self.cost[piece] = -source.get_score(i)
-        self.longest: dict[str, int] = {}  # of the pieces that begin with these three characters
-        for piece in self.ids:
-            self.longest[piece[:3]] = max(len(piece), self.longest.get(piece[:3], 0))
         self.agree = lru_cache(1 << 18)(self._agree)
-        self.arcs = {p for p in self.ids if len(p) == 1 or self._merged(p) == [p]}
-        self.known: dict[str, bytes] = {}
+        self.tree: list[dict[str, int]] = [{}]  # each node's children by character
+        self.piece_at = [""]
+        for piece in self.ids:
+            if len(piece) == 1 or self._merged(piece) == [piece]:
+                self._plant(piece)
+        self.states: dict[tuple, State] = {}
+        self.start = State((0, ""), self._follow)
+        self.segment = lru_cache(REMEMBERED)(self._segment)
+
+    def _plant(self, piece: str) -> None:
+        node = 0
+        for char in piece:
+            if char not in self.tree[node]:
+                self.tree[node][char] = len(self.tree)
+                self.tree.append({})
+                self.piece_at.append("")
+            node = self.tree[node][char]
+        self.piece_at[node] = piece
 
     def _merged(self, text: str) -> list[str]:
         """Characters merged pairwise, cheapest pair first and leftmost of equals."""
@@ -117,48 +153,54 @@ class PieceTransducer:
     def _agree(self, left: str, right: str) -> bool:
         return self._merged(left + right) == [left, right]
 
-    def _shortest_path(self, text: str) -> list[str]:
-        """The only path of finite weight.
+    def _follow(self, begun: tuple, char: str) -> tuple[State, int, bytes]:
+        """The arc for ``char`` from the state with these begun pieces.
 
-        A path that reaches a character encodes the text before it, and that
-        encoding is unique. So a character from which no arc leads on is never
-        worth another visit, and the first path to the end is the shortest.
+        The text up to any character has one encoding. So at most one of the begun
+        pieces ends here and agrees with the piece before it; if none does, the
+        character stands by itself.
         """
-        arcs, agree, longest, n = self.arcs, self.agree, self.longest, len(text)
-        path, at, closed = [""], 0, set()
-        while at < n:
-            last = path[-1]
-            for end in range(min(n, at + longest.get(text[at : at + 3], 2)), at, -1):
-                piece = text[at:end]
-                if end not in closed and (piece in arcs or end == at + 1) and (not last or agree(last, piece)):
-                    path.append(piece)
-                    at = end
-                    break
-            else:
-                closed.add(at)
-                at -= len(path.pop())
-        return path[1:]
+        ended, still = char, []
+        for node, last in zip(begun[::2], begun[1::2], strict=True):
+            node = self.tree[node].get(char, 0)
+            piece = self.piece_at[node]
+            if len(piece) > 1 and (not last or self.agree(last, piece)):
+                ended = piece
+            if self.tree[node] and node:
+                still += (node, last)
+        ids = [self.ids[ended]] if ended in self.ids else [self.byte_ids[b] for b in ended.encode()]
+        return self._state((*still, 0, ended)), len(ended), array("i", ids).tobytes()
+
+    def _state(self, begun: tuple) -> State:
+        state = self.states.get(begun)
+        if state is None:
+            if len(self.states) >= STATES:
+                for old in (self.start, *self.states.values()):
+                    old.clear()
+                self.states.clear()
+            state = self.states[begun] = State(begun, self._follow)
+        return state
 
     def _segment(self, text: str) -> bytes:
-        out = array("i")
-        for piece in self._shortest_path(text):
-            if piece in self.ids:
-                out.append(self.ids[piece])
-            else:
-                out.extend(self.byte_ids[b] for b in piece.encode())
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        self.known[text] = packed = out.tobytes()
-        return packed
+        """The packed ids of the path's pieces, read from its end."""
+        state, arcs = self.start, []
+        for char in text:
+            arc = state[char]
+            arcs.append(arc)
+            state = arc[0]
+        packed, at = [], len(text)
+        while at:
+            _, length, ids = arcs[at - 1]
+            packed.append(ids)
+            at -= length
+        return b"".join(reversed(packed))
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of ``text``; an empty text has none."""
         if not text:
             return np.zeros(0, np.int32)
-        known, marked = self.known, MARK + text.replace(" ", MARK)
-        return np.frombuffer(
-            b"".join([known.get(s) or self._segment(s) for s in _SEGMENT.findall(marked)]), np.int32
-        )
+        marked = MARK + text.replace(" ", MARK)
+        return np.frombuffer(b"".join(map(self.segment, _SEGMENT.findall(marked))), np.int32)
 
     def decode(self, ids) -> str:
         """The text behind ``ids``, without the mark put in front of it."""

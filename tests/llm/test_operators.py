@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 
 import corpus_pipeline
+from encore.llm import piece_transducer
 from encore.llm.compression import different_texts, fit
 from encore.llm.content_sort import content_sort_dedup
 from encore.llm.decontaminate import find_items, normalised, shingles
@@ -117,6 +118,25 @@ def test_pieces_equal_the_tokenizer_and_decode(spark):
     assert all(r.decoded_equal and r.n_tokens == len(r.token_ids) for r in rows)
 
 
+def test_words_share_the_work_for_their_common_beginning():
+    coder, stem = PieceTransducer(read_model()), "unbelievableinternational"
+    words = [stem + a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmnopqrst"]
+    coder.encode(stem)
+    before = coder.agree.cache_info()
+    coder.encode(" ".join(words))
+    after = coder.agree.cache_info()
+    assert after.hits + after.misses - before.hits - before.misses < 4 * len(words)
+
+
+def test_pieces_stay_right_when_states_are_forgotten(monkeypatch):
+    monkeypatch.setattr(piece_transducer, "STATES", 20)
+    rng, model = random.Random(5), read_model()
+    known, coder = sentencepiece.SentencePieceProcessor(model_proto=model), PieceTransducer(model)
+    for size in [*range(60), 5_000]:
+        text = "".join(rng.choices(["a", "aa", "tion", "e", "The", " ", "  ", "1", "--", ".", "²", "é", "😀", "한"], k=size))
+        assert coder.encode(text).tolist() == known.encode(text)
+
+
 @pytest.mark.parametrize("kind", ["unigram", "char", "bpe"])
 def test_only_merge_based_vocabularies_are_accepted(kind):
     rng, model = random.Random(4), io.BytesIO()
