@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from encore.llm.storage import documents
+from encore.llm.worker import kept
 
 MARK = "▁"
 REMEMBERED = 200_000  # segments
@@ -79,21 +80,21 @@ def is_merge_based(model: bytes) -> bool:
 
 
 class State(dict):
-    """A state's arcs by character, each worked out when it is first taken.
+    """The next states by character, each worked out when it is first reached.
 
     ``begun`` has, for every piece that may be under way, its node in the tree of
-    pieces, followed by the piece before it. An arc is the next state and the piece that
-    ends with the character: its length and its packed ids.
+    pieces, followed by the piece before it. ``length`` and ``ids`` are those of the
+    piece that ends with the character that leads here.
     """
 
-    __slots__ = ("begun", "follow")
+    __slots__ = ("begun", "follow", "ids", "length")
 
-    def __init__(self, begun: tuple, follow: Callable[[tuple, str], tuple[State, int, bytes]]):
-        self.begun, self.follow = begun, follow
+    def __init__(self, begun: tuple, follow: Callable[[tuple, str], State], length: int, ids: bytes):
+        self.begun, self.follow, self.length, self.ids = begun, follow, length, ids
 
-    def __missing__(self, char: str) -> tuple[State, int, bytes]:
-        arc = self[char] = self.follow(self.begun, char)
-        return arc
+    def __missing__(self, char: str) -> State:
+        state = self[char] = self.follow(self.begun, char)
+        return state
 
 
 class PieceTransducer:
@@ -126,8 +127,10 @@ class PieceTransducer:
         for piece in self.ids:
             if len(piece) == 1 or self._merged(piece) == [piece]:
                 self._plant(piece)
+        self.packed = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
         self.states: dict[tuple, State] = {}
-        self.start = State((0, ""), self._follow)
+        self.follow = self._follow  # one bound method for all states
+        self.start = State((0, ""), self.follow, 0, b"")
         self.segment = lru_cache(REMEMBERED)(self._segment)
 
     def _plant(self, piece: str) -> None:
@@ -153,8 +156,8 @@ class PieceTransducer:
     def _agree(self, left: str, right: str) -> bool:
         return self._merged(left + right) == [left, right]
 
-    def _follow(self, begun: tuple, char: str) -> tuple[State, int, bytes]:
-        """The arc for ``char`` from the state with these begun pieces.
+    def _follow(self, begun: tuple, char: str) -> State:
+        """The state that ``char`` leads to from the one with these begun pieces.
 
         The text up to any character has one encoding. So at most one of the begun
         pieces ends here and agrees with the piece before it; if none does, the
@@ -168,31 +171,30 @@ class PieceTransducer:
                 ended = piece
             if self.tree[node] and node:
                 still += (node, last)
-        ids = [self.ids[ended]] if ended in self.ids else [self.byte_ids[b] for b in ended.encode()]
-        return self._state((*still, 0, ended)), len(ended), array("i", ids).tobytes()
+        return self._state((*still, 0, ended), ended)
 
-    def _state(self, begun: tuple) -> State:
+    def _state(self, begun: tuple, ended: str) -> State:
         state = self.states.get(begun)
         if state is None:
             if len(self.states) >= STATES:
                 for old in (self.start, *self.states.values()):
                     old.clear()
                 self.states.clear()
-            state = self.states[begun] = State(begun, self._follow)
+            ids = self.packed.get(ended) or array("i", [self.byte_ids[b] for b in ended.encode()]).tobytes()
+            state = self.states[begun] = State(begun, self.follow, len(ended), ids)
         return state
 
     def _segment(self, text: str) -> bytes:
         """The packed ids of the path's pieces, read from its end."""
-        state, arcs = self.start, []
+        state, path = self.start, []
         for char in text:
-            arc = state[char]
-            arcs.append(arc)
-            state = arc[0]
+            state = state[char]
+            path.append(state)
         packed, at = [], len(text)
         while at:
-            _, length, ids = arcs[at - 1]
-            packed.append(ids)
-            at -= length
+            state = path[at - 1]
+            packed.append(state.ids)
+            at -= state.length
         return b"".join(reversed(packed))
 
     def encode(self, text: str) -> np.ndarray:
@@ -209,12 +211,6 @@ class PieceTransducer:
         return text[1:] if text.startswith(" ") else text
 
 
-@lru_cache(1)
-def compiled(model: bytes) -> PieceTransducer:
-    """The transducer of ``model``, kept with what it remembers while the worker lives."""
-    return PieceTransducer(model)
-
-
 def read_model(path: str | None = None) -> bytes:
     """A vocabulary file's bytes; by default piece_bpe_32k.model in ``TOKENIZER_DIR``.
 
@@ -238,7 +234,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
     schema = StructType(keep).add("token_ids", ArrayType(IntegerType())).add("decoded_equal", "boolean")
 
     def encoded(batches):
-        coder = compiled(model)
+        coder = kept(("pieces", model), lambda: PieceTransducer(model))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):  # a few texts at a time bound the memory
                 part = batch.slice(at, 500)
