@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from encore.llm.components import components
-from encore.llm.jaccard_groups import shingle_counts, similar_documents
+from encore.llm.jaccard_groups import frequency_ranks, shingle_counts, similar_documents
 
 
 def shingles(text, size=4):
@@ -65,3 +67,10 @@ def test_shingles_of_every_text_are_counted(spark):
     docs = spark.createDataFrame([(t,) for t in [*texts, "", None]], "text string").repartition(3)
     assert shingle_counts(docs, 4).sum() == sum(len(shingles(t)) for t in texts)
     assert shingle_counts(docs.where("false"), 4).sum() == 0
+
+
+def test_ranks_take_a_byte_and_keep_the_order_of_counts():
+    counts = np.zeros(1 << 12, np.int32)
+    counts[:9] = [0, 1, 2, 3, 9, 100, 120, 10**6, 2**31 - 1]
+    ranks = frequency_ranks(counts)
+    assert ranks.nbytes == len(counts) and (np.diff(ranks[:9].astype(int)) > 0).all() and not ranks[9:].any()
