@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from encore.llm.codes import LOWER, texts, window_codes, word_codes
 from encore.llm.storage import documents
+from encore.session import TEXT_CONF, prepare
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -107,6 +108,7 @@ def find_items(
     shorter than a shingle counts as one shingle; an item id that repeats is
     reported once.
     """
+    prepare(docs.sparkSession, TEXT_CONF)
     items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_chars))

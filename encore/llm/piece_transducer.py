@@ -13,6 +13,8 @@ arc weighs infinity. Exactly one path stays finite, and it is the merge result.
 The composition is made deterministic while texts are read: a state holds all
 pieces that the characters so far may have begun, each with the piece before it.
 States and their arcs are remembered, so texts share the work for equal stretches.
+They are numbers in tables of fixed size, where a newer entry may replace an older
+one, which is then worked out again when it is needed.
 
 No piece has a mark after another character, so a text splits before its marks
 into segments that are encoded by themselves and remembered.
@@ -24,7 +26,6 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -36,10 +37,13 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from encore.llm.storage import documents
 from encore.llm.worker import kept
+from encore.session import TEXT_CONF, prepare
 
 MARK = "▁"
-REMEMBERED = 200_000  # segments
+REMEMBERED = 100_000  # segments
 STATES = 250_000
+AGREEMENTS = 1 << 15  # pairs of pieces
+SLOTS = 1_000_003
 UNMERGED = math.inf
 # Fields and values of the vocabulary file's format.
 TRAINER_SPEC, MODEL_TYPE = 2, 3
@@ -79,24 +83,6 @@ def is_merge_based(model: bytes) -> bool:
     return _last_field(training, MODEL_TYPE, UNIGRAM) == MERGES
 
 
-class State(dict):
-    """The next states by character, each worked out when it is first reached.
-
-    ``begun`` has, for every piece that may be under way, its node in the tree of
-    pieces, followed by the piece before it. ``length`` and ``ids`` are those of the
-    piece that ends with the character that leads here.
-    """
-
-    __slots__ = ("begun", "follow", "ids", "length")
-
-    def __init__(self, begun: tuple, follow: Callable[[tuple, str], State], length: int, ids: bytes):
-        self.begun, self.follow, self.length, self.ids = begun, follow, length, ids
-
-    def __missing__(self, char: str) -> State:
-        state = self[char] = self.follow(self.begun, char)
-        return state
-
-
 class PieceTransducer:
     """Encoder and decoder for one merge-based vocabulary, from its serialized model."""
 
@@ -121,16 +107,21 @@ class PieceTransducer:
                 self.surface.append(piece.replace(MARK, " ").encode())
                 self.ids[piece] = i
                 self.cost[piece] = -source.get_score(i)
-        self.agree = lru_cache(1 << 18)(self._agree)
+        self.agree = lru_cache(AGREEMENTS)(self._agree)
         self.tree: list[dict[str, int]] = [{}]  # each node's children by character
         self.piece_at = [""]
         for piece in self.ids:
             if len(piece) == 1 or self._merged(piece) == [piece]:
                 self._plant(piece)
         self.packed = {piece: array("i", [i]).tobytes() for piece, i in self.ids.items()}
-        self.states: dict[tuple, State] = {}
-        self.follow = self._follow  # one bound method for all states
-        self.start = State((0, ""), self.follow, 0, b"")
+        # Per state, packed: for every piece that may be under way, its node in the tree of
+        # pieces and the node of the piece before it; and the piece that has just ended.
+        self.begun: list[bytes] = []
+        self.ended = array("i")
+        self.numbers = array("i", [0]) * SLOTS  # states by what has begun
+        self.arcs = array("q", [0]) * SLOTS  # a state and a character,
+        self.heads = array("i", [0]) * SLOTS  # and the state that they lead to
+        self._forget()
         self.segment = lru_cache(REMEMBERED)(self._segment)
 
     def _plant(self, piece: str) -> None:
@@ -146,55 +137,73 @@ class PieceTransducer:
     def _merged(self, text: str) -> list[str]:
         """Characters merged pairwise, cheapest pair first and leftmost of equals."""
         parts, cost = list(text), self.cost
-        while len(parts) > 1:
-            best, at = min((cost.get(a + b, UNMERGED), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if best == UNMERGED:
-                break
+        costs = [cost.get(a + b, UNMERGED) for a, b in zip(parts, parts[1:])]
+        while costs and (best := min(costs)) != UNMERGED:
+            at = costs.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del costs[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(costs))):
+                costs[i] = cost.get(parts[i] + parts[i + 1], UNMERGED)
         return parts
 
-    def _agree(self, left: str, right: str) -> bool:
+    def _text(self, node: int) -> str:
+        """The piece at a node; characters that no piece covers have numbers below 0."""
+        return self.piece_at[node] if node >= 0 else chr(-1 - node)
+
+    def _agree(self, left: int, right: int) -> bool:
+        left, right = self._text(left), self._text(right)
         return self._merged(left + right) == [left, right]
 
-    def _follow(self, begun: tuple, char: str) -> State:
-        """The state that ``char`` leads to from the one with these begun pieces.
+    def _forget(self) -> None:
+        """Drop all states but the first."""
+        self.begun[:] = [array("i", [0, 0]).tobytes()]
+        self.ended[:] = array("i", [0])
+        for table in (self.numbers, self.arcs, self.heads):
+            table[:] = array(table.typecode, [0]) * SLOTS
+
+    def _follow(self, state: int, char: str) -> int:
+        """The state that ``char`` leads to.
 
         The text up to any character has one encoding. So at most one of the begun
         pieces ends here and agrees with the piece before it; if none does, the
         character stands by itself.
         """
-        ended, still = char, []
+        ended = self.tree[0].get(char, 0)
+        if not self.piece_at[ended]:
+            ended = -1 - ord(char)
+        still, begun = array("i"), array("i", self.begun[state])
         for node, last in zip(begun[::2], begun[1::2], strict=True):
             node = self.tree[node].get(char, 0)
-            piece = self.piece_at[node]
-            if len(piece) > 1 and (not last or self.agree(last, piece)):
-                ended = piece
+            if len(self.piece_at[node]) > 1 and (not last or self.agree(last, node)):
+                ended = node
             if self.tree[node] and node:
-                still += (node, last)
-        return self._state((*still, 0, ended), ended)
-
-    def _state(self, begun: tuple, ended: str) -> State:
-        state = self.states.get(begun)
-        if state is None:
-            if len(self.states) >= STATES:
-                for old in (self.start, *self.states.values()):
-                    old.clear()
-                self.states.clear()
-            ids = self.packed.get(ended) or array("i", [self.byte_ids[b] for b in ended.encode()]).tobytes()
-            state = self.states[begun] = State(begun, self.follow, len(ended), ids)
-        return state
+                still.extend((node, last))
+        still.extend((0, ended))
+        packed = still.tobytes()
+        slot = hash(packed) % SLOTS
+        if self.begun[self.numbers[slot]] != packed:
+            self.numbers[slot] = len(self.begun)
+            self.begun.append(packed)
+            self.ended.append(ended)
+        return self.numbers[slot]
 
     def _segment(self, text: str) -> bytes:
         """The packed ids of the path's pieces, read from its end."""
-        state, path = self.start, []
+        if len(self.begun) >= STATES:
+            self._forget()
+        arcs, heads, state, path = self.arcs, self.heads, 0, []
         for char in text:
-            state = state[char]
+            arc = state << 21 | ord(char) + 1  # never 0, which marks a free slot
+            slot = arc % SLOTS
+            if arcs[slot] != arc:
+                heads[slot], arcs[slot] = self._follow(state, char), arc
+            state = heads[slot]
             path.append(state)
         packed, at = [], len(text)
         while at:
-            state = path[at - 1]
-            packed.append(state.ids)
-            at -= state.length
+            piece = self._text(self.ended[path[at - 1]])
+            packed.append(self.packed.get(piece) or array("i", [self.byte_ids[b] for b in piece.encode()]).tobytes())
+            at -= len(piece)
         return b"".join(reversed(packed))
 
     def encode(self, text: str) -> np.ndarray:
@@ -228,6 +237,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text") -> DataF
     fails only where the text holds the mark character itself, read back as a
     space. Null and empty texts have no ids. Columns of these names are replaced.
     """
+    prepare(docs.sparkSession, TEXT_CONF)
     added = ("token_ids", "n_tokens", "decoded_equal")
     keep = [f for f in docs.schema.fields if f.name not in added]
     names = [f.name for f in keep]
